@@ -55,8 +55,11 @@ def typed_select(s: FeedSpec) -> str:
     return ", ".join(parts)
 
 
-def bronze_cte(s: FeedSpec) -> str:
-    return f"{s.bronze_table} AS (SELECT {typed_select(s)} FROM {s.raw_table})"
+def bronze_cte(s: FeedSpec, batch_upto: str | None = None) -> str:
+    src = s.raw_table
+    if batch_upto is not None:
+        src = f"(SELECT * FROM {s.raw_table} WHERE batch_date <= DATE '{batch_upto}') AS {s.raw_table}"
+    return f"{s.bronze_table} AS (SELECT {typed_select(s)} FROM {src})"
 
 
 def _survivor_order(s: FeedSpec) -> str:
@@ -106,9 +109,10 @@ def metric_cte() -> str:
     return "fact_metric_daily AS (" + " UNION ALL ".join(parts) + ")"
 
 
-def with_layers(feeds: tuple[FeedSpec, ...], gold: bool = False, metrics: bool = False) -> str:
+def with_layers(feeds: tuple[FeedSpec, ...], gold: bool = False, metrics: bool = False,
+                batch_upto: str | None = None) -> str:
     """WITH clause defining bronze, silver and optionally gold CTEs for the given feeds."""
-    ctes = [bronze_cte(s) for s in feeds] + [silver_cte(s) for s in feeds]
+    ctes = [bronze_cte(s, batch_upto) for s in feeds] + [silver_cte(s) for s in feeds]
     if gold or metrics:
         ctes += [fact_cte(s) for s in feeds]
     if metrics:
@@ -134,6 +138,23 @@ FACT_SQL: dict[str, str] = {s.fact: _select_fact(s) for s in FEEDS}
 METRIC_LAYERS_SQL = with_layers(FEEDS, metrics=True)
 FACT_METRIC_DAILY_SQL = METRIC_LAYERS_SQL + "SELECT * FROM fact_metric_daily"
 
+RESTATEMENT_DIFF_SQL = f"""
+WITH old AS ({with_layers(FEEDS, metrics=True, batch_upto='2025-12-31')} SELECT * FROM fact_metric_daily),
+new AS ({METRIC_LAYERS_SQL} SELECT * FROM fact_metric_daily)
+SELECT coalesce(o.unit_id, n.unit_id) AS unit_id, coalesce(o.date, n.date) AS date,
+       coalesce(o.metric_name, n.metric_name) AS metric_name, o.value AS old_value, n.value AS new_value,
+       CASE WHEN o.metric_name IS NULL THEN 'added' WHEN n.metric_name IS NULL THEN 'removed' ELSE 'changed' END AS change
+FROM old o FULL OUTER JOIN new n
+  ON o.unit_id = n.unit_id AND o.date IS NOT DISTINCT FROM n.date AND o.metric_name = n.metric_name
+WHERE o.metric_name IS NULL OR n.metric_name IS NULL
+   OR (o.value IS NULL) <> (n.value IS NULL)
+   OR abs(o.value - n.value) > 1e-9 * greatest(abs(o.value), abs(n.value))
+"""
+
+LAND_RAW_BATCH_SQL = ("SELECT unit_id, nullif(date, '') AS date, nullif(orders, '') AS orders, "
+                      "nullif(revenue, '') AS revenue, nullif(ingestion_date, '') AS ingestion_date, batch_date, file_id "
+                      "FROM raw_sales")
+
 RAW_PARSE_REJECTS_SQL = "\nUNION ALL\n".join(
     f"SELECT '{s.feed}' AS feed, file_id, unit_id, '{c}' AS column_name, {c} AS raw_value FROM {s.raw_table} "
     f"WHERE {_trimmed(c)} IS NOT NULL AND "
@@ -147,6 +168,8 @@ __all__ = [
     "BRONZE_SQL",
     "FACT_METRIC_DAILY_SQL",
     "FACT_SQL",
+    "LAND_RAW_BATCH_SQL",
+    "RESTATEMENT_DIFF_SQL",
     "METRIC_LAYERS_SQL",
     "RAW_PARSE_REJECTS_SQL",
     "SILVER_SQL",
