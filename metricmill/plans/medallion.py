@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators.typed import parse_rejects
 from ..operators.reshape import union_all
-from ..sources.tables import fresh_path, write_and_read
+from ..sources.raw import table_path
+from ..sources.tables import files_per_partition, fresh_path, write_and_read
 from ..specs import APP_PERFORMANCE, CUSTOMERS, FEEDS, MARKETING, OPS_EVENTS, SALES, WEB_TRAFFIC, FeedSpec
 from .layers import Layers
 
@@ -24,13 +25,15 @@ SILVER_PARTITION = ("date",)
 def bronze_job(spark: SparkSession, root: str, feed: FeedSpec, out: str | None = None) -> DataFrame:
     """Type every raw row of a feed and replace its bronze table."""
     df = Layers(spark, root).bronze(feed)
-    return write_and_read(df, out or fresh_path(spark, feed.bronze_table), BRONZE_PARTITION)
+    k = files_per_partition(spark, table_path(root, feed.raw_table))
+    return write_and_read(df, out or fresh_path(spark, feed.bronze_table), BRONZE_PARTITION, k)
 
 
 def silver_job(spark: SparkSession, root: str, feed: FeedSpec, out: str | None = None) -> DataFrame:
     """Clean a feed and replace its silver table, partitioned by event date."""
     df = Layers(spark, root).silver(feed)
-    return write_and_read(df, out or fresh_path(spark, feed.silver_table), SILVER_PARTITION)
+    k = files_per_partition(spark, table_path(root, feed.raw_table))
+    return write_and_read(df, out or fresh_path(spark, feed.silver_table), SILVER_PARTITION, k)
 
 
 def fact_job(spark: SparkSession, root: str, feed: FeedSpec, out: str | None = None) -> DataFrame:

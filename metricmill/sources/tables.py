@@ -4,20 +4,26 @@ Tables are addressed by path.  Every write replaces the whole table unless a
 function says otherwise, and ``partitionOverwriteMode`` is set on the writer so
 that a session setting cannot turn a full replace into a partial one.
 
-Partitioned writes go through a ``REBALANCE`` hint on the partition columns:
-adaptive execution then splits a large day into several files and merges small
-ones, instead of one file per task and day (small files) or one task per day
-(a straggler when a day is large).
+Partitioned writes are shuffled by the partition columns first, so each
+partition value is written by one task as one file instead of one file per
+task and value.  When a value is large (a day of a big feed), a salt of
+``files_per_partition`` hash buckets spreads it over that many tasks and
+files; :func:`files_per_partition` sizes the salt from the input's bytes.
 """
 
 from __future__ import annotations
 
+import math
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+# Target size of one written file.
+TARGET_FILE_BYTES = 256 << 20
+
 
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for intermediate and output tables.
@@ -45,11 +51,28 @@ def fresh_path(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def cluster_for_write(df: DataFrame, partition_by: list[str] | tuple[str, ...], files_per_partition: int = 1) -> DataFrame:
+    """Shuffle rows so each partition value is written by ``files_per_partition`` tasks.
+
+    The salt is a hash of the whole row, so the split is deterministic and
+    spreads a large partition value evenly.  The shuffle width is the session's
+    ``spark.sql.shuffle.partitions``, given explicitly so that adaptive
+    execution does not merge a small write into one task that then creates
+    every partition folder in turn.
+    """
+    keys = [F.col(c) for c in partition_by]
+    if files_per_partition > 1:
+        keys.append(F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_partition)))
+    width = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(width, *keys)
+
+
 def write_table(
     df: DataFrame,
     path: str,
     partition_by: list[str] | tuple[str, ...] = (),
     mode: str = "overwrite",
+    files_per_partition: int = 1,
 ) -> None:
     """Replace the table at ``path`` with ``df``, optionally partitioned.
 
@@ -57,7 +80,7 @@ def write_table(
     back as NULL.
     """
     partition_by = list(partition_by)
-    out = df.hint("rebalance", *partition_by) if partition_by else df
+    out = cluster_for_write(df, partition_by, files_per_partition) if partition_by else df
     writer = out.write.mode(mode).option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -85,15 +108,34 @@ def read_table(
 
 
 def write_and_read(
-    df: DataFrame, path: str, partition_by: list[str] | tuple[str, ...] = ()
+    df: DataFrame, path: str, partition_by: list[str] | tuple[str, ...] = (), files_per_partition: int = 1
 ) -> DataFrame:
     """Write ``df`` as a table and return the table as stored, in ``df``'s column order."""
     spark = df.sparkSession
     schema = df.schema
-    write_table(df, path, partition_by)
+    write_table(df, path, partition_by, files_per_partition=files_per_partition)
     return read_table(spark, path, schema)
 
 
+def input_bytes(spark: SparkSession, path: str) -> int:
+    """Total bytes under ``path``, from one file-system content summary."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return int(p.getFileSystem(conf).getContentSummary(p).getLength())
+
+
+def files_per_partition(spark: SparkSession, input_path: str, partitions: int = 366,
+                        target_bytes: int = TARGET_FILE_BYTES) -> int:
+    """Files per partition value so that files stay near ``target_bytes``.
+
+    Assumes the output is about as large as the input and spread over
+    ``partitions`` values (days of a year by default).
+    """
+    per_value = input_bytes(spark, input_path) / max(partitions, 1)
+    return max(1, math.ceil(per_value / target_bytes))
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists on its Hadoop-compatible file system."""
     jvm = spark.sparkContext._jvm
@@ -108,7 +150,10 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 
 
 __all__ = [
+    "cluster_for_write",
+    "files_per_partition",
     "fresh_path",
+    "input_bytes",
     "is_complete",
     "path_exists",
     "read_table",
