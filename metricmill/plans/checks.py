@@ -122,23 +122,23 @@ def distinct_count(spark: SparkSession, root: str) -> DataFrame:
     return union_all(frames)
 
 
-def landing_presence(
-    log: DataFrame, start: date | str = CALENDAR_START, end: date | str = CALENDAR_END
+def presence_from_counts(
+    counts: DataFrame, start: date | str = CALENDAR_START, end: date | str = CALENDAR_END
 ) -> DataFrame:
     """Per shard, expected feed and batch date in the range: present, landings and passed.
 
-    A shard's expected feeds are those it ever landed.  Each (shard, feed) row
-    is expanded over the calendar range by a generator, not a cross join, and
-    meets the landing counts in an equi-join.
+    ``counts`` holds landings per (shard_id, feed, batch_date).  A shard's
+    expected feeds are those it ever landed.  Each (shard, feed) row is
+    expanded over the calendar range by a generator, not a cross join, and
+    meets the counts in an equi-join.
     """
     s, e = date.fromisoformat(str(start)), date.fromisoformat(str(end))
-    expected = log.select("shard_id", "feed").distinct()
+    expected = counts.select("shard_id", "feed").distinct()
     grid = expected.select("shard_id", "feed",
                            F.explode(F.sequence(F.lit(s), F.lit(e), F.expr("interval 1 day"))).alias("batch_date"))
-    counts = log.groupBy("shard_id", "feed", "batch_date").agg(F.count(F.lit(1)).alias("landings"))
     joined = grid.join(counts, ["shard_id", "feed", "batch_date"], "left").select(
         "shard_id", "feed", "batch_date",
-        F.col("landings").isNotNull().alias("present"),
+        (F.coalesce(F.col("landings"), F.lit(0)) > 0).alias("present"),
         F.coalesce(F.col("landings"), F.lit(0)).cast("bigint").alias("landings"),
     )
     # One flag for the whole report: a scalar subquery (partial min per task),
@@ -147,6 +147,14 @@ def landing_presence(
     return joined.withColumn("passed", F.coalesce(every_present == 1, F.lit(True)))
 
 
+def landing_presence(
+    log: DataFrame, start: date | str = CALENDAR_START, end: date | str = CALENDAR_END
+) -> DataFrame:
+    """Presence report straight from landing-log rows."""
+    counts = log.groupBy("shard_id", "feed", "batch_date").agg(F.count(F.lit(1)).alias("landings"))
+    return presence_from_counts(counts, start, end)
+
+
 def check_landing(spark: SparkSession, root: str) -> DataFrame:
     """For every shard and 2025 batch date, whether each feed the shard sends has landed."""
     return landing_presence(read_landing_log(spark, root))
@@ -178,6 +186,7 @@ __all__ = [
     "check_unique_key",
     "distinct_count",
     "landing_presence",
+    "presence_from_counts",
     "landing_reconciliation",
     "stage_row_counts",
     "table_contracts",
