@@ -43,22 +43,25 @@ def non_empty(c: Column | str) -> Column:
     return F.when(c != "", c)
 
 
-def parse_date(c: Column | str) -> Column:
-    """A calendar date written exactly YYYY-MM-DD, else NULL (2025-02-30 is NULL)."""
-    t = trimmed(c)
+def parse_date(c: Column | str, pre_trimmed: bool = False) -> Column:
+    """A calendar date written exactly YYYY-MM-DD, else NULL (2025-02-30 is NULL).
+
+    ``pre_trimmed`` says the input already went through :func:`trimmed`.
+    """
+    t = _col(c) if pre_trimmed else trimmed(c)
     return F.when(t.rlike(DATE_PATTERN), t.try_cast("date"))
 
 
-def parse_int(c: Column | str) -> Column:
+def parse_int(c: Column | str, pre_trimmed: bool = False) -> Column:
     """A whole number within 32 bits; ``512.0`` is 512, ``7.5`` and ``1e2`` are NULL."""
-    t = trimmed(c)
+    t = _col(c) if pre_trimmed else trimmed(c)
     whole = F.regexp_extract(t, r"^([+-]?[0-9]+)", 1)
     return F.when(t.rlike(INT_PATTERN), whole.try_cast("int"))
 
 
-def parse_double(c: Column | str) -> Column:
+def parse_double(c: Column | str, pre_trimmed: bool = False) -> Column:
     """A finite decimal; NaN, inf, ``1,234.50`` and words are NULL."""
-    t = trimmed(c)
+    t = _col(c) if pre_trimmed else trimmed(c)
     d = F.when(t.rlike(DOUBLE_PATTERN), t.try_cast("double"))
     return F.when(F.abs(d) != F.lit(float("inf")), d)
 

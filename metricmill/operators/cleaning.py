@@ -21,22 +21,19 @@ def keep_latest(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    carry: Sequence[str] = (),
 ) -> DataFrame:
     """One row per key: the row greatest in ``order``, compared left to right,
     each column descending with NULL last.
 
-    Implemented as ``max(struct(order..., carry...))`` grouped by the key: a
-    hash-partitioned aggregate whose partial step runs before the shuffle, so a
-    key that is sent thousands of times is reduced on the map side instead of
-    landing whole in one task.  NULL keys form one group, as in SQL grouping.
-    Struct comparison puts NULL below every value, which is "NULL last" for a
-    descending order.  Columns in neither list are dropped.
+    A ``row_number() == 1`` filter over a window partitioned by the key.
+    Spark turns the filter into a group limit that also runs before the
+    shuffle, so each task keeps only its best row per key and a key sent
+    thousands of times never lands whole in one task.  NULL keys form one
+    group.  Rows that tie on every ``order`` column may differ only in
+    columns outside ``keys`` and ``order``.
     """
-    fields = list(dict.fromkeys([*order, *carry]))
-    survivor = F.max(F.struct(*[F.col(c) for c in fields])).alias(_SURVIVOR)
-    out = df.groupBy(*keys).agg(survivor)
-    return out.select(*keys, *[F.col(f"{_SURVIVOR}.{c}").alias(c) for c in fields])
+    w = Window.partitionBy(*keys).orderBy(*[F.col(c).desc_nulls_last() for c in order])
+    return df.withColumn(_SURVIVOR, F.row_number().over(w)).where(F.col(_SURVIVOR) == 1).drop(_SURVIVOR)
 
 
 def _is_missing(df: DataFrame, c: str) -> Column:

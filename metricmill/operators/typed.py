@@ -10,22 +10,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.parsing import non_empty, parse_date, parse_double, parse_int, rejected
+from ..functions.parsing import non_empty, parse_date, parse_double, parse_int, rejected, trimmed
 from ..specs import DOUBLE, INT, FeedSpec
 
 DATE_FIELDS = ("date", "ingestion_date")
 
 
-def typed_column(spec: FeedSpec, name: str) -> Column:
+def typed_column(spec: FeedSpec, name: str, pre_trimmed: bool = False) -> Column:
     """Typed expression for one raw column of a feed."""
     if name in DATE_FIELDS:
-        return parse_date(name)
+        return parse_date(name, pre_trimmed)
     for m in spec.measures:
         if m.name == name:
             if m.kind == INT:
-                return parse_int(name)
+                return parse_int(name, pre_trimmed)
             if m.kind == DOUBLE:
-                return parse_double(name)
+                return parse_double(name, pre_trimmed)
             return non_empty(name)
     if name == "event_id":
         return non_empty(name)
@@ -37,8 +37,14 @@ def bronze_columns(spec: FeedSpec) -> list[str]:
 
 
 def type_feed(raw: DataFrame, spec: FeedSpec) -> DataFrame:
-    """Typed bronze rows of a feed: one per raw row, nothing dropped."""
-    return raw.select(*[typed_column(spec, c).alias(c) for c in bronze_columns(spec)])
+    """Typed bronze rows of a feed: one per raw row, nothing dropped.
+
+    Fields are trimmed in one projection and parsed in the next, so each
+    field is trimmed once rather than once per test in its typing rule.
+    """
+    typed = set(typed_fields(spec))
+    pre = raw.select(*[(trimmed(c) if c in typed else F.col(c)).alias(c) for c in bronze_columns(spec)])
+    return pre.select(*[typed_column(spec, c, pre_trimmed=True).alias(c) for c in bronze_columns(spec)])
 
 
 def bronze_schema(spec: FeedSpec) -> str:
