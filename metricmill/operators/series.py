@@ -123,13 +123,11 @@ def trend_fit(long: DataFrame, origin: date = date(2025, 1, 1)) -> DataFrame:
 
 def _ewma_group(alpha: float):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["metric_name", "date"], kind="stable")
-        ewm = (
-            pdf.groupby("metric_name", sort=False)["value"]
-            .transform(lambda s: s.ewm(alpha=alpha, adjust=False, ignore_na=True).mean())
-        )
-        # ewm fills rows after the first value; rows before it stay NaN.
-        pdf["ewma"] = ewm.astype("float64")
+        pdf = pdf.sort_values(["metric_name", "date"], kind="stable").reset_index(drop=True)
+        # One vectorised grouped recurrence over all of the unit's series; rows
+        # before a series' first value stay NaN, NULL values carry the level.
+        ewm = pdf.groupby("metric_name", sort=False)["value"].ewm(alpha=alpha, adjust=False, ignore_na=True).mean()
+        pdf["ewma"] = ewm.reset_index(level=0, drop=True).astype("float64")
         return pdf[["unit_id", "date", "metric_name", "value", "ewma"]]
     return run
 
