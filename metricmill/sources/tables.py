@@ -35,6 +35,8 @@ def work_dir(spark: SparkSession) -> str:
     sc = spark.sparkContext
     d = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if d:
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(d)
         return d.rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError(
@@ -46,6 +48,12 @@ def work_dir(spark: SparkSession) -> str:
     return d
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` materialised in the session's checkpoint folder, lineage cut."""
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the work folder for one run of a job."""
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
@@ -150,6 +158,7 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 
 
 __all__ = [
+    "checkpointed",
     "cluster_for_write",
     "files_per_partition",
     "fresh_path",

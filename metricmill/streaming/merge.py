@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..sources.tables import cluster_for_write, path_exists, read_table
+from ..sources.tables import checkpointed, cluster_for_write, path_exists, read_table
 
 DEFAULT_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -40,18 +40,18 @@ def replace_groups(
     """Make ``rows`` the only rows of the groups in ``groups``; other groups are kept."""
     cols = [c.strip().split(" ")[0] for c in schema.split(",")]
     rows = rows.select(*cols)
-    g = groups.select(*[F.col(k).alias(f"_g_{k}") for k in group_keys]).distinct().checkpoint(eager=True)
+    g = checkpointed(groups.select(*[F.col(k).alias(f"_g_{k}") for k in group_keys]).distinct())
     new_parts = rows.select(F.col(partition_col).alias("_p"))
     if not path_exists(spark, path):
-        content = rows.checkpoint(eager=True)
+        content = checkpointed(rows)
         emptied: list = []
     else:
         current = read_table(spark, path, schema)
         old_parts = current.join(g, _match(group_keys, "_g_"), "left_semi").select(F.col(partition_col).alias("_p"))
-        parts = old_parts.unionByName(new_parts).distinct().checkpoint(eager=True)
+        parts = checkpointed(old_parts.unionByName(new_parts).distinct())
         in_parts = F.col(partition_col).eqNullSafe(F.col("_p"))
         kept = current.join(parts, in_parts, "left_semi").join(g, _match(group_keys, "_g_"), "left_anti")
-        content = kept.unionByName(rows).checkpoint(eager=True)
+        content = checkpointed(kept.unionByName(rows))
         filled = content.select(F.col(partition_col).alias("_q")).distinct()
         # Partition values that end up without rows: at most the changed partitions.
         emptied = [r[0] for r in parts.join(filled, F.col("_p").eqNullSafe(F.col("_q")), "left_anti").collect()]
