@@ -20,6 +20,15 @@ CHECK_NOT_NULL_SQL = _ALL + "\nUNION ALL\n".join(
     for s in FEEDS for c in _required(s)
 )
 
+_TWENTY = ([s.bronze_table for s in FEEDS] + [s.silver_table for s in FEEDS] + [s.fact for s in FEEDS]
+           + ["dim_date", "fact_metric_daily"])
+
+CHECK_NON_EMPTY_SQL = with_layers(FEEDS, metrics=True).rstrip() + """,
+dim_date AS (SELECT * FROM range(DATE '2025-01-01', DATE '2026-01-01', INTERVAL 1 DAY))
+""" + "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, count(*) AS row_count, count(*) > 0 AS passed FROM {t}" for t in _TWENTY
+)
+
 CHECK_UNIQUE_KEY_SQL = _ALL + "\nUNION ALL\n".join(
     f"SELECT '{s.silver_table}' AS table_name, [{', '.join(repr(k) for k in s.key)}] AS key_columns, "
     f"CAST(sum(n) AS BIGINT) AS row_count, count(*) AS distinct_keys, count(*) FILTER (WHERE n > 1) AS duplicate_keys, "
@@ -128,6 +137,22 @@ MISSING_UNIT_DAYS_SQL = with_layers(DAILY_FEEDS) + "\nUNION ALL\n".join(
     for s in DAILY_FEEDS
 )
 
+FEED_COMPLETENESS_DAILY_SQL = with_layers(DAILY_FEEDS) + "\nUNION ALL\n".join(
+    f"""SELECT * FROM (
+  WITH sp AS (SELECT unit_id, min(date) AS lo, max(date) AS hi FROM {s.silver_table} WHERE date IS NOT NULL GROUP BY unit_id),
+  days AS (SELECT CAST(r AS DATE) AS date FROM (SELECT min(lo) AS lo, max(hi) AS hi FROM sp) b,
+           LATERAL range(b.lo, b.hi + INTERVAL 1 DAY, INTERVAL 1 DAY) t(r)),
+  act AS (SELECT d.date, count(sp.unit_id) AS active_units FROM days d JOIN sp ON d.date BETWEEN sp.lo AND sp.hi
+          GROUP BY d.date),
+  rep AS (SELECT date, count(*) AS n, count(*) FILTER (WHERE NOT ({' OR '.join(f'{m.name}_was_missing' for m in s.flagged)})) AS c
+          FROM {s.silver_table} WHERE date IS NOT NULL GROUP BY date)
+  SELECT '{s.feed}' AS feed, act.date, act.active_units, CAST(coalesce(rep.n, 0) AS BIGINT) AS reporting_units,
+         CAST(coalesce(rep.c, 0) AS BIGINT) AS complete_units, coalesce(rep.n, 0) / act.active_units AS coverage,
+         coalesce(rep.c, 0) / act.active_units AS complete_share
+  FROM act LEFT JOIN rep ON rep.date = act.date)"""
+    for s in DAILY_FEEDS
+)
+
 FEED_FRESHNESS_SQL = with_layers(FEEDS) + "\nUNION ALL\n".join(
     f"SELECT '{s.feed}' AS feed, unit_id, max(date) AS latest_date, max(ingestion_date) AS latest_arrival, "
     f"max(batch_date) AS latest_batch, CAST(max(ingestion_date - date) AS INTEGER) AS max_lag_days "

@@ -163,8 +163,49 @@ def event_type_mix_monthly(spark: SparkSession, root: str) -> DataFrame:
     return counts.withColumn("share", F.col("events") / F.sum("events").over(w))
 
 
+def feed_completeness_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Per daily feed and day: units active, reporting, and reporting every measure unfilled.
+
+    A unit is active on the days from its first to its last reported day.
+    Active counts come from +1/-1 events at each unit's span ends summed in
+    date order over a per-feed day spine, so the work grows with units plus
+    days, not units times days.  coverage = reporting / active and
+    complete_share = complete / active.
+    """
+    layers = Layers(spark, root)
+    frames = []
+    for s in DAILY_FEEDS:
+        rows = layers.silver(s).where(F.col("date").isNotNull())
+        no_fill = F.lit(True)
+        for m in s.flagged:
+            no_fill = no_fill & ~F.col(f"{m.name}_was_missing")
+        per_day = rows.groupBy("date").agg(
+            F.count(F.lit(1)).alias("reporting_units"), F.count_if(no_fill).alias("complete_units"))
+        spans = rows.groupBy("unit_id").agg(F.min("date").alias("lo"), F.max("date").alias("hi"))
+        deltas = spans.select(F.col("lo").alias("date"), F.lit(1).alias("d")).unionByName(
+            spans.select(F.date_add("hi", 1).alias("date"), F.lit(-1).alias("d"))
+        ).groupBy("date").agg(F.sum("d").alias("d"))
+        spine = spans.agg(F.min("lo").alias("lo"), F.max("hi").alias("hi")).select(
+            F.explode(F.sequence("lo", "hi")).alias("date"))
+        w = Window.orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
+        # One row per day of the feed's span: bounded by the calendar.
+        active = spine.join(deltas, "date", "left").withColumn(
+            "active_units", F.sum(F.coalesce("d", F.lit(0))).over(w).cast("bigint")).drop("d")
+        out = active.join(per_day, "date", "left").select(
+            F.lit(s.feed).alias("feed"), "date", "active_units",
+            F.coalesce("reporting_units", F.lit(0)).alias("reporting_units"),
+            F.coalesce("complete_units", F.lit(0)).alias("complete_units"),
+        )
+        frames.append(out.withColumns({
+            "coverage": F.col("reporting_units") / F.col("active_units"),
+            "complete_share": F.col("complete_units") / F.col("active_units"),
+        }))
+    return union_all(frames)
+
+
 __all__ = [
     "conflicting_duplicates",
+    "feed_completeness_daily",
     "duplicate_profile",
     "event_type_mix_monthly",
     "feed_freshness",

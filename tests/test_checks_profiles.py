@@ -26,6 +26,8 @@ CASES = [
     (profiles, "feed_freshness", "FEED_FRESHNESS_SQL"),
     (profiles, "unexpected_event_types", "UNEXPECTED_EVENT_TYPES_SQL"),
     (profiles, "event_type_mix_monthly", "EVENT_TYPE_MIX_MONTHLY_SQL"),
+    (profiles, "feed_completeness_daily", "FEED_COMPLETENESS_DAILY_SQL"),
+    (checks, "check_non_empty", "CHECK_NON_EMPTY_SQL"),
     (faults, "inject_nulls", "INJECT_NULLS_SQL"),
     (faults, "inject_duplicates", "INJECT_DUPLICATES_SQL"),
     (faults, "inject_late_arrivals", "INJECT_LATE_ARRIVALS_SQL"),
