@@ -1,8 +1,10 @@
 """Analytical jobs over the long metric table and the daily facts.
 
-Each job takes a session and a raw root and returns a DataFrame; nothing is
-written.  All of them start from :class:`~metricmill.plans.layers.Layers`, so
-the whole path from raw text to answer is one optimised plan.
+Each job takes a session and a root and returns a DataFrame; nothing is
+written.  The root is either a folder of raw tables -- then the whole path
+from raw text to answer is one optimised plan -- or a warehouse written by a
+full refresh, whose stored gold tables are read instead
+(:func:`~metricmill.plans.layers.layers_for`).
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from ..functions.calendar import calendar_columns, month_start
 from ..operators import series
 from ..operators.reshape import metrics_wide, union_all
 from ..specs import CUSTOMERS, DAILY_FEEDS, FIXED_METRICS, MARKETING, OPS_EVENTS, SALES, WEB_TRAFFIC
-from .layers import Layers
+from .layers import layers_for
 
 DROP_RATIO = 0.85
 BASELINE_ROWS = 9
@@ -24,7 +26,7 @@ BASELINE_GAP = 1
 
 
 def _long(spark: SparkSession, root: str) -> DataFrame:
-    return Layers(spark, root).metric_daily()
+    return layers_for(spark, root).metric_daily()
 
 
 def ordered_series(spark: SparkSession, root: str, metric: str = "revenue") -> DataFrame:
@@ -62,7 +64,7 @@ def drops_with_ops_context(spark: SparkSession, root: str, days_before: int = 2)
     per day), each drop is expanded to its few context days, and the two meet
     in an equi-join on (unit_id, date) -- no range join, no pairs.
     """
-    layers = Layers(spark, root)
+    layers = layers_for(spark, root)
     drops = metric_drops(layers.metric_daily()).select("unit_id", "date", "metric_name", "ratio_to_baseline")
     ev = layers.silver(OPS_EVENTS).where(F.col("date").isNotNull())
     per_day = ev.groupBy("unit_id", F.col("date").alias("event_date")).agg(
@@ -109,7 +111,7 @@ def monthly_calendar_rollup(spark: SparkSession, root: str) -> DataFrame:
     The date dimension has one row per day of its range, a size fixed by the
     calendar, so it is broadcast to the metric rows.
     """
-    layers = Layers(spark, root)
+    layers = layers_for(spark, root)
     dim = F.broadcast(layers.dim_date().select("date", "year", "month", "is_weekend"))
     rows = layers.metric_daily().where(F.col("date").isNotNull()).join(dim, "date")
     return rows.groupBy("metric_name", "year", "month", "is_weekend").agg(
@@ -131,7 +133,7 @@ def _outer_by_day(frames: list[DataFrame], aggs: list) -> DataFrame:
 
 def kpi_ratios_daily(spark: SparkSession, root: str) -> DataFrame:
     """Revenue per order, orders per visit, net customers and spend per new customer."""
-    layers = Layers(spark, root)
+    layers = layers_for(spark, root)
     cols = ["orders", "revenue", "visits", "new_customers", "churned_customers", "spend"]
     types = {"orders": "int", "revenue": "double", "visits": "int", "new_customers": "int",
              "churned_customers": "int", "spend": "double"}
@@ -164,7 +166,7 @@ def kpi_ratios_daily(spark: SparkSession, root: str) -> DataFrame:
 
 def cross_feed_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Which of the five daily feeds reported each unit-day."""
-    layers = Layers(spark, root)
+    layers = layers_for(spark, root)
     names = [s.feed for s in DAILY_FEEDS]
     frames = [
         layers.silver(s).where(F.col("date").isNotNull()).select(
@@ -190,7 +192,7 @@ def top_units_by_revenue_monthly(spark: SparkSession, root: str, k: int = 10) ->
     partition's top ``k`` per month before the shuffle, so a month's window
     never holds every unit.
     """
-    fact = Layers(spark, root).fact(SALES).where(F.col("date").isNotNull() & F.col("revenue").isNotNull())
+    fact = layers_for(spark, root).fact(SALES).where(F.col("date").isNotNull() & F.col("revenue").isNotNull())
     monthly = fact.groupBy(month_start("date").alias("month"), "unit_id").agg(F.sum("revenue").alias("revenue"))
     w = Window.partitionBy("month").orderBy(F.col("revenue").desc(), F.col("unit_id").asc())
     ranked = monthly.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)

@@ -16,7 +16,7 @@ from ..operators.reshape import union_all
 from ..operators.typed import bronze_schema
 from ..sources.raw import read_landing_log
 from ..specs import FEEDS, OPS_EVENTS, FeedSpec
-from .layers import CALENDAR_END, CALENDAR_START, Layers
+from .layers import CALENDAR_END, CALENDAR_START, layers_for
 
 
 def _ddl_pairs(ddl: str) -> list[tuple[str, str]]:
@@ -59,12 +59,12 @@ def table_contracts() -> dict[str, list[tuple[str, str]]]:
 
 def check_non_empty(spark: SparkSession, root: str) -> DataFrame:
     """Row count of each of the twenty tables of a run; passed when above zero."""
-    return quality.check_non_empty(Layers(spark, root).tables())
+    return quality.check_non_empty(layers_for(spark, root).tables())
 
 
 def check_schema(spark: SparkSession, root: str) -> DataFrame:
     """Each table's columns and types against its contract; silver must not carry ingestion_date."""
-    tables = Layers(spark, root).tables()
+    tables = layers_for(spark, root).tables()
     absent = {s.silver_table: ["ingestion_date"] for s in FEEDS}
     return quality.check_schema(spark, tables, table_contracts(), absent)
 
@@ -77,31 +77,31 @@ def required_columns(s: FeedSpec) -> list[str]:
 
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:
     """NULL counts in the columns every silver table must fill."""
-    layers = Layers(spark, root)
+    layers = layers_for(spark, root)
     return union_all([quality.check_not_null(layers.silver(s), required_columns(s), s.silver_table) for s in FEEDS])
 
 
 def check_unique_key(spark: SparkSession, root: str) -> DataFrame:
     """One row per business key in every silver table."""
-    layers = Layers(spark, root)
+    layers = layers_for(spark, root)
     return union_all([quality.check_unique_key(layers.silver(s), list(s.key), s.silver_table) for s in FEEDS])
 
 
 def check_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Cleaning the event log kept exactly one row per event id and removed only re-sends."""
-    layers = Layers(spark, root)
+    layers = layers_for(spark, root)
     return quality.check_reconciliation(layers.bronze(OPS_EVENTS), layers.silver(OPS_EVENTS), "event_id")
 
 
 def check_metric_cardinality(spark: SparkSession, root: str, minimum: int = 10) -> DataFrame:
     """The long table carries at least ``minimum`` metrics and exactly its four columns."""
-    long = Layers(spark, root).metric_daily()
+    long = layers_for(spark, root).metric_daily()
     return quality.check_min_distinct(long, "metric_name", minimum, [c for c, _ in METRIC_DAILY_COLUMNS])
 
 
 def stage_row_counts(spark: SparkSession, root: str) -> DataFrame:
     """Rows per feed at each layer: raw, bronze, silver and gold."""
-    layers = Layers(spark, root)
+    layers = layers_for(spark, root)
     frames = []
     for s in FEEDS:
         for stage, df in (("raw", layers.raw(s)), ("bronze", layers.bronze(s)),
@@ -113,7 +113,7 @@ def stage_row_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def distinct_count(spark: SparkSession, root: str) -> DataFrame:
     """Rows and exact distinct business keys as sent in each raw table (NULL is a value)."""
-    layers = Layers(spark, root)
+    layers = layers_for(spark, root)
     frames = []
     for s in FEEDS:
         keyed = layers.raw(s).select("event_id") if s.is_event_log else layers.bronze(s).select("unit_id", "date")
@@ -162,7 +162,7 @@ def check_landing(spark: SparkSession, root: str) -> DataFrame:
 
 def landing_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Each file of the landing log or cited by raw rows: ok, relanded, empty or unlogged."""
-    layers = Layers(spark, root)
+    layers = layers_for(spark, root)
     log = read_landing_log(spark, root).groupBy("file_id").agg(
         F.count(F.lit(1)).alias("landings"), F.min("feed").alias("log_feed"))
     raw = union_all([layers.raw(s).select("file_id", F.lit(s.feed).alias("raw_feed")) for s in FEEDS])

@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from ..functions.calendar import calendar_columns
 from ..operators.cleaning import clean
 from ..operators.reshape import category_metrics, daily_fact, event_fact, to_metrics, union_all
-from ..operators.typed import type_feed
+from ..operators.typed import bronze_schema, type_feed
 from ..sources.raw import read_raw
+from ..sources.tables import is_complete, read_table
 from ..specs import DAILY_FEEDS, FEEDS, OPS_EVENTS, FeedSpec, spec
 
 # The calendar year the feeds describe; the date dimension covers it by default.
@@ -107,4 +108,73 @@ class Layers:
         return out
 
 
-__all__ = ["CALENDAR_END", "CALENDAR_START", "Layers", "date_spine", "dim_date"]
+class StoredLayers(Layers):
+    """The same layers read from a warehouse written by a full refresh.
+
+    Analyses over stored gold tables read only the columns and days they
+    need instead of recomputing typing, de-duplication and fills from raw
+    text every time.  Raw rows are not part of a warehouse.
+    """
+
+    def __init__(self, spark: SparkSession, warehouse: str):
+        super().__init__(spark, warehouse)
+        self.warehouse = warehouse.rstrip("/")
+
+    def _stored(self, name: str, schema) -> DataFrame:
+        return read_table(self.spark, f"{self.warehouse}/{name}", schema)
+
+    def raw(self, feed: FeedSpec | str) -> DataFrame:
+        raise ValueError("a warehouse holds bronze and later layers; read raw rows from the raw root")
+
+    def bronze(self, feed: FeedSpec | str) -> DataFrame:
+        s = feed if isinstance(feed, FeedSpec) else spec(feed)
+        return self._get("bronze", s.feed, lambda: self._stored(s.bronze_table, bronze_schema(s)))
+
+    def silver(self, feed: FeedSpec | str) -> DataFrame:
+        s = feed if isinstance(feed, FeedSpec) else spec(feed)
+        return self._get("silver", s.feed, lambda: self._stored(s.silver_table, silver_ddl(s)))
+
+    def fact(self, feed: FeedSpec | str) -> DataFrame:
+        s = feed if isinstance(feed, FeedSpec) else spec(feed)
+        return self._get("fact", s.feed, lambda: self._stored(s.fact, fact_ddl(s)))
+
+    def metric_daily(self) -> DataFrame:
+        return self._get("gold", "metric_daily", lambda: self._stored(
+            "fact_metric_daily", "unit_id bigint, date date, metric_name string, value double"))
+
+
+def silver_ddl(s: FeedSpec) -> str:
+    """DDL schema of a feed's silver table."""
+    cols = [("event_id", "string")] if s.is_event_log else []
+    cols += [("unit_id", "bigint"), ("date", "date")]
+    cols += [(m.name, SILVER_TYPES[m.kind]) for m in s.measures]
+    cols += [(f"{m.name}_was_missing", "boolean") for m in s.flagged]
+    return ", ".join(f"{c} {t}" for c, t in cols)
+
+
+def fact_ddl(s: FeedSpec) -> str:
+    """DDL schema of a feed's daily fact table."""
+    if s.is_event_log:
+        return "unit_id bigint, date date, event_type string, event_count bigint"
+    return ", ".join(["unit_id bigint", "date date", *[f"{m.name} {SILVER_TYPES[m.kind]}" for m in s.measures]])
+
+
+def layers_for(spark: SparkSession, root: str) -> Layers:
+    """Layers over ``root``: a refreshed warehouse when it holds a committed long
+    table, otherwise a folder of raw tables."""
+    if is_complete(spark, f"{root.rstrip('/')}/fact_metric_daily"):
+        return StoredLayers(spark, root)
+    return Layers(spark, root)
+
+
+__all__ = [
+    "CALENDAR_END",
+    "CALENDAR_START",
+    "Layers",
+    "StoredLayers",
+    "date_spine",
+    "dim_date",
+    "fact_ddl",
+    "layers_for",
+    "silver_ddl",
+]

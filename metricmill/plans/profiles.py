@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ..functions.calendar import month_start
 from ..operators.reshape import union_all
 from ..specs import DAILY_FEEDS, FEEDS, KNOWN_EVENT_TYPES, OPS_EVENTS, FeedSpec
-from .layers import Layers
+from .layers import layers_for
 
 
 def _numeric_measures(s: FeedSpec) -> list[str]:
@@ -26,7 +26,7 @@ def measure_profile(spark: SparkSession, root: str) -> DataFrame:
     Each bronze table is scanned once: the measures are unpivoted into
     ``(measure, value)`` pairs and aggregated together.
     """
-    layers = Layers(spark, root)
+    layers = layers_for(spark, root)
     frames = []
     for s in FEEDS:
         cols = _numeric_measures(s)
@@ -45,7 +45,7 @@ def measure_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def late_arrival_profile(spark: SparkSession, root: str) -> DataFrame:
     """Rows per feed and days between the day described and the day reported."""
-    layers = Layers(spark, root)
+    layers = layers_for(spark, root)
     frames = [
         layers.bronze(s).groupBy(F.datediff("ingestion_date", "date").cast("int").alias("lag_days"))
         .agg(F.count(F.lit(1)).alias("row_count"))
@@ -57,7 +57,7 @@ def late_arrival_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def duplicate_profile(spark: SparkSession, root: str) -> DataFrame:
     """Per feed: keys sent more than once, extra rows, and extra rows identical in every column."""
-    layers = Layers(spark, root)
+    layers = layers_for(spark, root)
     frames = []
     for s in FEEDS:
         b = layers.bronze(s)
@@ -78,7 +78,7 @@ def duplicate_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def conflicting_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Unit-days sent with disagreeing measures (corrections), with their number of versions."""
-    layers = Layers(spark, root)
+    layers = layers_for(spark, root)
     frames = []
     for s in DAILY_FEEDS:
         b = layers.bronze(s).where(F.col("date").isNotNull())
@@ -96,7 +96,7 @@ def conflicting_duplicates(spark: SparkSession, root: str) -> DataFrame:
 
 def imputation_share(spark: SparkSession, root: str) -> DataFrame:
     """Per feed, unit and measure: rows, filled rows and the filled share."""
-    layers = Layers(spark, root)
+    layers = layers_for(spark, root)
     frames = []
     for s in DAILY_FEEDS:
         names = [m.name for m in s.flagged]
@@ -116,7 +116,7 @@ def missing_unit_days(spark: SparkSession, root: str) -> DataFrame:
     gap between them is generated, so the work grows with the missing days,
     not with units times calendar.
     """
-    layers = Layers(spark, root)
+    layers = layers_for(spark, root)
     frames = []
     w = Window.partitionBy("unit_id").orderBy("date")
     for s in DAILY_FEEDS:
@@ -129,7 +129,7 @@ def missing_unit_days(spark: SparkSession, root: str) -> DataFrame:
 
 def feed_freshness(spark: SparkSession, root: str) -> DataFrame:
     """Per feed and unit: latest day described, latest arrival, latest batch and largest lag."""
-    layers = Layers(spark, root)
+    layers = layers_for(spark, root)
     frames = [
         layers.bronze(s).groupBy("unit_id").agg(
             F.max("date").alias("latest_date"),
@@ -145,7 +145,7 @@ def feed_freshness(spark: SparkSession, root: str) -> DataFrame:
 
 def unexpected_event_types(spark: SparkSession, root: str) -> DataFrame:
     """Event type values outside the known four (compared exactly), with rows, events and units."""
-    b = Layers(spark, root).bronze(OPS_EVENTS)
+    b = layers_for(spark, root).bronze(OPS_EVENTS)
     odd = b.where(F.col("event_type").isNull() | ~F.col("event_type").isin(*KNOWN_EVENT_TYPES))
     return odd.groupBy("event_type").agg(
         F.count(F.lit(1)).alias("rows"),
@@ -156,7 +156,7 @@ def unexpected_event_types(spark: SparkSession, root: str) -> DataFrame:
 
 def event_type_mix_monthly(spark: SparkSession, root: str) -> DataFrame:
     """Per unit, month and event type: events and their share of the unit's events that month."""
-    ev = Layers(spark, root).silver(OPS_EVENTS).where(F.col("date").isNotNull())
+    ev = layers_for(spark, root).silver(OPS_EVENTS).where(F.col("date").isNotNull())
     counts = ev.groupBy("unit_id", month_start("date").alias("month"), "event_type").agg(
         F.count(F.lit(1)).alias("events"))
     w = Window.partitionBy("unit_id", "month")
@@ -172,7 +172,7 @@ def feed_completeness_daily(spark: SparkSession, root: str) -> DataFrame:
     days, not units times days.  coverage = reporting / active and
     complete_share = complete / active.
     """
-    layers = Layers(spark, root)
+    layers = layers_for(spark, root)
     frames = []
     for s in DAILY_FEEDS:
         rows = layers.silver(s).where(F.col("date").isNotNull())

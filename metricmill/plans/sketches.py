@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..specs import OPS_EVENTS
-from .layers import Layers
+from .layers import layers_for
 
 # Quantile summary accuracy: rank error at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
@@ -21,7 +21,7 @@ DISTINCT_RSD = 0.01
 
 def approx_metric_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Per metric: exact count and approximate p50, p90 and p99 (values that occur in the data)."""
-    long = Layers(spark, root).metric_daily().where(F.col("date").isNotNull() & F.col("value").isNotNull())
+    long = layers_for(spark, root).metric_daily().where(F.col("date").isNotNull() & F.col("value").isNotNull())
     q = F.percentile_approx("value", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
     agg = long.groupBy("metric_name").agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
     return agg.select("metric_name", "n", *[F.col("_q")[i].alias(c) for i, c in enumerate(("p50", "p90", "p99"))])
@@ -29,7 +29,7 @@ def approx_metric_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_distinct_events_daily(spark: SparkSession, root: str) -> DataFrame:
     """Per day: rows sent and an estimate of distinct event ids (re-sends counted once)."""
-    b = Layers(spark, root).bronze(OPS_EVENTS).where(F.col("date").isNotNull() & F.col("event_id").isNotNull())
+    b = layers_for(spark, root).bronze(OPS_EVENTS).where(F.col("date").isNotNull() & F.col("event_id").isNotNull())
     return b.groupBy("date").agg(
         F.count(F.lit(1)).alias("rows"),
         F.approx_count_distinct("event_id", DISTINCT_RSD).alias("distinct_events"),
@@ -50,7 +50,7 @@ def top_producers(events: DataFrame, key: str = "unit_id", share: float = 0.01)
 
 def approx_top_event_units(spark: SparkSession, root: str) -> DataFrame:
     """Units emitting at least 1% of all cleaned events, with their event counts."""
-    return top_producers(Layers(spark, root).silver(OPS_EVENTS), "unit_id", 0.01)
+    return top_producers(layers_for(spark, root).silver(OPS_EVENTS), "unit_id", 0.01)
 
 
 __all__ = ["approx_distinct_events_daily", "approx_metric_quantiles", "approx_top_event_units", "top_producers"]

@@ -89,3 +89,16 @@ def test_metric_diff_classifies_changes(spark):
         "unit_id bigint, date string, metric_name string, value double").withColumn("date", __import__("pyspark.sql.functions", fromlist=["f"]).to_date("date"))
     got = {(r.unit_id, str(r.date), r.change) for r in incremental.metric_diff(old, new).collect()}
     assert got == {(1, "2025-01-02", "changed"), (2, "2025-01-01", "removed"), (3, "2025-01-01", "added")}
+
+
+def test_analyses_read_a_refreshed_warehouse(spark, small_root, tmp_path):
+    from metricmill.plans import analysis, profiles
+    from metricmill.plans.layers import StoredLayers, layers_for
+
+    from .conftest import rows_of_spark
+
+    out = str(tmp_path / "warehouse")
+    incremental.refresh_all(spark, small_root, out)
+    assert isinstance(layers_for(spark, out), StoredLayers)
+    for fn in (analysis.detect_metric_drop, analysis.kpi_ratios_daily, profiles.imputation_share):
+        assert rows_of_spark(fn(spark, out)) == rows_of_spark(fn(spark, small_root)), fn.__name__
