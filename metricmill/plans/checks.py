@@ -43,7 +43,7 @@ DIM_DATE_COLUMNS = [("date", "date"), ("year", "int"), ("month", "int"), ("quart
 METRIC_DAILY_COLUMNS = [("unit_id", "bigint"), ("date", "date"), ("metric_name", "string"), ("value", "double")]
 
 
-def table_contracts() -> dict[str, list[tuple[str, str]]]:
+def table_schemas() -> dict[str, list[tuple[str, str]]]:
     """Expected columns and Spark type names of the twenty tables of a run, in layer order."""
     out: dict[str, list[tuple[str, str]]] = {}
     for s in FEEDS:
@@ -63,10 +63,10 @@ def check_non_empty(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_schema(spark: SparkSession, root: str) -> DataFrame:
-    """Each table's columns and types against its contract; silver must not carry ingestion_date."""
+    """Each table's columns and types against its declared schema; silver must not carry ingestion_date."""
     tables = layers_for(spark, root).tables()
     absent = {s.silver_table: ["ingestion_date"] for s in FEEDS}
-    return quality.check_schema(spark, tables, table_contracts(), absent)
+    return quality.check_schema(spark, tables, table_schemas(), absent)
 
 
 def required_columns(s: FeedSpec) -> list[str]:
@@ -189,5 +189,5 @@ __all__ = [
     "presence_from_counts",
     "landing_reconciliation",
     "stage_row_counts",
-    "table_contracts",
+    "table_schemas",
 ]

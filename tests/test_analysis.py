@@ -35,6 +35,6 @@ def con(root):
 
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference(spark, root, con, name, sql):
+def test_matches_sql(spark, root, con, name, sql):
     df = getattr(analysis, name)(spark, root)
     assert_same_rows(df, con, getattr(analysis_sql, sql), digits=5)

@@ -45,7 +45,7 @@ def con(root):
 
 
 @pytest.mark.parametrize("module,name,sql", CASES, ids=[c[1] for c in CASES])
-def test_matches_reference(spark, root, con, module, name, sql):
+def test_matches_sql(spark, root, con, module, name, sql):
     df = getattr(module, name)(spark, root)
     assert_same_rows(df, con, getattr(checks_sql, sql), digits=5)
 

@@ -76,7 +76,7 @@ def test_refresh_resumes_after_a_partial_run(spark, small_root, tmp_path):
     assert rows_of_spark(spark.read.parquet(paths["fact_metric_daily"])) == first
 
 
-def test_restatement_diff_matches_reference(spark, small_root, con):
+def test_restatement_diff_matches_sql(spark, small_root, con):
     assert_same_rows(incremental.restatement_diff(spark, small_root), con, RESTATEMENT_DIFF_SQL)
 
 

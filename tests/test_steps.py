@@ -20,5 +20,5 @@ def con(root):
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_step_matches_reference(spark, root, con, name):
+def test_step_matches_sql(spark, root, con, name):
     assert_same_rows(getattr(steps, name)(spark, root), con, getattr(steps_sql, f"{name.upper()}_SQL"), digits=5)
