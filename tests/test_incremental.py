@@ -81,6 +81,7 @@ def test_restatement_diff_matches_sql(spark, small_root, con):
 
 
 def test_metric_diff_classifies_changes(spark):
+    # Made-up long-table rows for the test.
     old = spark.createDataFrame(
         [(1, "2025-01-01", "m", 1.0), (1, "2025-01-02", "m", None), (1, None, "m", 3.0), (2, "2025-01-01", "m", 5.0)],
         "unit_id bigint, date string, metric_name string, value double").withColumn("date", __import__("pyspark.sql.functions", fromlist=["f"]).to_date("date"))
