@@ -216,6 +216,38 @@ def metric_forecast(spark: SparkSession, root: str, horizon: int = 14) -> DataFr
     return series.forecast(_long(spark, root), horizon)
 
 
+# Robust z-score: 0.6745 * (value - median) / MAD; |z| above 3.5 is an outlier.
+ROBUST_Z_SCALE = 0.6745
+ROBUST_Z_LIMIT = 3.5
+MEDIAN_ACCURACY = 10_000
+
+
+def metric_outliers(long: DataFrame, limit: float = ROBUST_Z_LIMIT) -> DataFrame:
+    """Rows far from the cross-unit median of their metric and day, by robust z-score.
+
+    Median and median absolute deviation per (metric_name, date) come from
+    mergeable quantile sketches (``percentile_approx``), so a day with
+    millions of units is summarised per task and never gathered in one place.
+    The per-day statistics have one row per metric and day and meet the rows
+    in an equi-join.  A day whose deviations are all zero flags nothing.
+    """
+    rows = long.where(F.col("date").isNotNull() & F.col("value").isNotNull())
+    keys = ["metric_name", "date"]
+    med = rows.groupBy(*keys).agg(
+        F.percentile_approx("value", 0.5, MEDIAN_ACCURACY).alias("median"), F.count(F.lit(1)).alias("units"))
+    dev = rows.join(med, keys).withColumn("_dev", F.abs(F.col("value") - F.col("median")))
+    mad = dev.groupBy(*keys).agg(F.percentile_approx("_dev", 0.5, MEDIAN_ACCURACY).alias("mad"))
+    scored = dev.join(mad, keys).withColumn(
+        "robust_z", F.when(F.col("mad") > 0, F.lit(ROBUST_Z_SCALE) * (F.col("value") - F.col("median")) / F.col("mad")))
+    return scored.where(F.abs("robust_z") > limit).select(
+        "unit_id", "date", "metric_name", "value", "median", "mad", "units", "robust_z")
+
+
+def unit_metric_outliers(spark: SparkSession, root: str) -> DataFrame:
+    """Unit-days whose metric value is far from what the other units reported that day."""
+    return metric_outliers(_long(spark, root))
+
+
 def calendar_attributes(spark: SparkSession, root: str) -> DataFrame:
     """The long table with year, month, quarter, weekday, day name and weekend flag per row."""
     return _long(spark, root).withColumns(calendar_columns("date"))
@@ -235,10 +267,12 @@ __all__ = [
     "metric_trend_fit",
     "metric_wide_pivot",
     "monthly_calendar_rollup",
+    "metric_outliers",
     "multi_metric_incidents",
     "ordered_series",
     "top_units_by_revenue_monthly",
     "trailing_baseline",
+    "unit_metric_outliers",
     "weekday_seasonality",
     "weekly_rollup",
 ]

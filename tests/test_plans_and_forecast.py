@@ -52,3 +52,23 @@ def test_forecast_matches_brute_force(spark):
         d = last + dt.timedelta(days=step)
         want = (intercept + slope * (d - start).days) * factor[(d.isoweekday() % 7) + 1]
         assert got[d] == pytest.approx(want, rel=1e-9)
+
+
+def test_outliers_flag_only_units_far_from_the_day_median(spark):
+    # Made-up values: 41 units near 100 each day, one unit at 1000 on one day.
+    rows = [(u, dt.date(2025, 3, d), "m", 100.0 + (u % 5) - 2) for u in range(41) for d in (1, 2)]
+    rows.append((99, dt.date(2025, 3, 2), "m", 1000.0))
+    rows.append((98, dt.date(2025, 3, 1), "m", None))
+    long = spark.createDataFrame(rows, "unit_id bigint, date date, metric_name string, value double")
+    got = analysis.metric_outliers(long).collect()
+    assert [(r.unit_id, r.date) for r in got] == [(99, dt.date(2025, 3, 2))]
+    r = got[0]
+    assert r.median == 100.0 and r.units == 42
+    assert r.robust_z == pytest.approx(0.6745 * (1000.0 - r.median) / r.mad)
+
+
+def test_outliers_are_consistent_with_their_statistics(spark, small_root):
+    out = analysis.unit_metric_outliers(spark, small_root).collect()
+    assert out, "the tables carry units far from their peers"
+    for r in out:
+        assert r.mad > 0 and abs(0.6745 * (r.value - r.median) / r.mad) > 3.5
