@@ -248,6 +248,45 @@ def unit_metric_outliers(spark: SparkSession, root: str) -> DataFrame:
     return metric_outliers(_long(spark, root))
 
 
+CHANGE_TYPES = ("deploy", "config_change")
+
+
+def event_lead_lag(spark: SparkSession, root: str) -> DataFrame:
+    """Each incident episode with the unit's latest deploy or config change on or before its start.
+
+    An as-of lookup without a range join: change events are reduced to one
+    row per unit and day (so a unit that logs a large share of all events is
+    bounded by the calendar), episodes and change days are put in one
+    per-unit sequence, and the last change day is carried forward to each
+    episode.  gap_days is start_date minus that day; NULL when the unit logged
+    no change before the episode.
+    """
+    layers = layers_for(spark, root)
+    episodes = incident_episodes(spark, root)
+    ev = layers.silver(OPS_EVENTS).where(F.col("date").isNotNull() & F.col("event_type").isin(*CHANGE_TYPES))
+    changes = ev.groupBy("unit_id", "date").agg(
+        F.count_if(F.col("event_type") == "deploy").alias("deploys"),
+        F.count_if(F.col("event_type") == "config_change").alias("config_changes"),
+    )
+    seq = changes.select("unit_id", "date", F.lit(0).alias("_kind"), F.struct("date", "deploys", "config_changes")
+                         .alias("_change"), F.lit(None).cast(episodes.schema["metrics"].dataType).alias("metrics"),
+                         F.lit(None).cast("date").alias("end_date"), F.lit(None).cast("int").alias("days")
+                         ).unionByName(
+        episodes.select("unit_id", F.col("start_date").alias("date"), F.lit(1).alias("_kind"),
+                        F.lit(None).cast("struct<date:date,deploys:bigint,config_changes:bigint>").alias("_change"),
+                        "metrics", "end_date", "days"))
+    w = Window.partitionBy("unit_id").orderBy("date", "_kind").rowsBetween(Window.unboundedPreceding, 0)
+    last = F.last("_change", ignorenulls=True).over(w)
+    out = seq.withColumn("_last", last).where(F.col("_kind") == 1)
+    return out.select(
+        "unit_id", F.col("date").alias("start_date"), "end_date", "days", "metrics",
+        F.col("_last.date").alias("last_change_date"),
+        F.datediff("date", F.col("_last.date")).alias("gap_days"),
+        F.col("_last.deploys").alias("deploys"),
+        F.col("_last.config_changes").alias("config_changes"),
+    )
+
+
 def calendar_attributes(spark: SparkSession, root: str) -> DataFrame:
     """The long table with year, month, quarter, weekday, day name and weekend flag per row."""
     return _long(spark, root).withColumns(calendar_columns("date"))
@@ -258,6 +297,7 @@ __all__ = [
     "cross_feed_coverage",
     "detect_metric_drop",
     "drops_with_ops_context",
+    "event_lead_lag",
     "ewma_baseline",
     "incident_episodes",
     "kpi_ratios_daily",

@@ -61,6 +61,18 @@ SELECT i.unit_id, min(i.date) AS start_date, max(i.date) AS end_date,
 FROM islands i GROUP BY i.unit_id, i.g
 """
 
+EVENT_LEAD_LAG_SQL = INCIDENT_EPISODES_SQL.replace(
+    "\nSELECT i.unit_id, min(i.date) AS start_date", "\n, episodes AS (SELECT i.unit_id, min(i.date) AS start_date", 1
+).rstrip() + """)
+, changes AS (SELECT unit_id, date, count(*) FILTER (WHERE event_type = 'deploy') AS deploys,
+                     count(*) FILTER (WHERE event_type = 'config_change') AS config_changes
+              FROM silver_ops_events WHERE date IS NOT NULL AND event_type IN ('deploy', 'config_change')
+              GROUP BY unit_id, date)
+SELECT e.unit_id, e.start_date, e.end_date, e.days, e.metrics, c.date AS last_change_date,
+       CAST(e.start_date - c.date AS INTEGER) AS gap_days, c.deploys, c.config_changes
+FROM episodes e ASOF LEFT JOIN changes c ON e.unit_id = c.unit_id AND e.start_date >= c.date
+"""
+
 METRIC_DAY_OVER_DAY_SQL = METRIC_LAYERS_SQL + f"""
 SELECT unit_id, date, metric_name, value,
        lag(date) OVER w AS prev_date, lag(value) OVER w AS prev_value,
@@ -199,6 +211,7 @@ __all__ = [
     "CROSS_FEED_COVERAGE_SQL",
     "DETECT_METRIC_DROP_SQL",
     "DROPS_WITH_OPS_CONTEXT_SQL",
+    "EVENT_LEAD_LAG_SQL",
     "EWMA_BASELINE_SQL",
     "INCIDENT_EPISODES_SQL",
     "KPI_RATIOS_DAILY_SQL",

@@ -26,6 +26,7 @@ CASES = [
     ("metric_trend_fit", "METRIC_TREND_FIT_SQL"),
     ("calendar_attributes", "CALENDAR_ATTRIBUTES_SQL"),
     ("ewma_baseline", "EWMA_BASELINE_SQL"),
+    ("event_lead_lag", "EVENT_LEAD_LAG_SQL"),
 ]
 
 
