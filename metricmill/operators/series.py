@@ -149,16 +149,36 @@ def ewma(long: DataFrame, alpha: float = 0.2) -> DataFrame:
     )
 
 
-def forecast(long: DataFrame, horizon: int = 14, origin: date = date(2025, 1, 1)) -> DataFrame:
+def winsorize(long: DataFrame, sigmas: float = 5.0) -> DataFrame:
+    """Clip each series' values to its median +/- ``sigmas`` robust standard deviations.
+
+    The robust deviation is 1.4826 x the median absolute deviation, both
+    exact per series (a series holds at most one row per day).  Junk values
+    and incident spikes then no longer pull a fitted trend or weekday factor;
+    a series with zero deviation is left as it is.
+    """
+    present = dated(long).where(F.col("value").isNotNull())
+    med = present.groupBy(*SERIES).agg(F.median("value").alias("_med"))
+    dev = present.join(med, list(SERIES)).withColumn("_ad", F.abs(F.col("value") - F.col("_med")))
+    mad = dev.groupBy(*SERIES).agg(F.median("_ad").alias("_mad"))
+    band = F.lit(sigmas * 1.4826) * F.col("_mad")
+    clipped = F.when(F.col("_mad") > 0, F.least(F.greatest(F.col("value"), F.col("_med") - band),
+                                                 F.col("_med") + band)).otherwise(F.col("value"))
+    return dev.join(mad, list(SERIES)).select("unit_id", "date", "metric_name", clipped.alias("value"))
+
+
+def forecast(long: DataFrame, horizon: int = 14, origin: date = date(2025, 1, 1), sigmas: float | None = 5.0) -> DataFrame:
     """Linear trend times weekday factor, for ``horizon`` days after each series' last date.
 
     forecast = (intercept + slope * x) * factor(day of week), with the factor
-    from :func:`weekday_profile` (1 when unknown).  Series with fewer than two
-    values or a single date fall back to their mean.
+    from :func:`weekday_profile` (1 when unknown).  With ``sigmas`` the series
+    are first clipped by :func:`winsorize`, so outliers and incident days do not
+    bend the planning baseline.  Series with fewer than two values or a single
+    date fall back to their mean.
     """
-    present = dated(long).where(F.col("value").isNotNull())
-    fit = trend_fit(long, origin)
-    stats = present.groupBy(*SERIES).agg(F.max("date").alias("last_date"), F.avg("value").alias("mean_value"))
+    basis = winsorize(long, sigmas) if sigmas else dated(long).where(F.col("value").isNotNull())
+    fit = trend_fit(basis, origin)
+    stats = basis.groupBy(*SERIES).agg(F.max("date").alias("last_date"), F.avg("value").alias("mean_value"))
     days = F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step")
     future = (
         stats.join(fit, list(SERIES))
@@ -166,7 +186,7 @@ def forecast(long: DataFrame, horizon: int = 14, origin: date = date(2025, 1, 1)
         .withColumn("date", F.date_add("last_date", F.col("step")))
         .withColumn("day_of_week", F.dayofweek("date"))
     )
-    prof = weekday_profile(long).select(*SERIES, "day_of_week", "factor")
+    prof = weekday_profile(basis).select(*SERIES, "day_of_week", "factor")
     trend = F.coalesce(F.col("intercept") + F.col("slope") * day_index("date", origin), F.col("mean_value"))
     return future.join(prof, [*SERIES, "day_of_week"], "left").select(
         *SERIES, "date", "step",
@@ -186,4 +206,5 @@ __all__ = [
     "trend_fit",
     "weekday_profile",
     "weekly_rollup",
+    "winsorize",
 ]

@@ -72,3 +72,23 @@ def test_outliers_are_consistent_with_their_statistics(spark, small_root):
     assert out, "the tables carry units far from their peers"
     for r in out:
         assert r.mad > 0 and abs(0.6745 * (r.value - r.median) / r.mad) > 3.5
+
+
+def test_forecast_beats_recent_mean_on_held_out_days(spark, root):
+    from pyspark.sql import functions as F
+
+    from metricmill.plans.layers import Layers
+
+    long = Layers(spark, root).metric_daily().where(
+        F.col("date").isNotNull() & F.col("value").isNotNull() & ~F.col("metric_name").startswith("ops_events_"))
+    cut = dt.date(2025, 10, 1)
+    train = long.where(F.col("date") <= F.lit(cut))
+    held = long.where((F.col("date") > F.lit(cut)) & (F.col("date") <= F.lit(cut + dt.timedelta(days=14))))
+    keys = ["unit_id", "metric_name"]
+    fc = series.forecast(train, horizon=14).select(*keys, "date", "forecast")
+    recent = train.where(F.col("date") > F.lit(cut - dt.timedelta(days=28))).groupBy(*keys).agg(
+        F.avg("value").alias("recent_mean"))
+    j = held.join(fc, [*keys, "date"]).join(recent, keys)
+    err = j.agg(F.sum(F.abs(F.col("forecast") - F.col("value"))).alias("f"),
+                F.sum(F.abs(F.col("recent_mean") - F.col("value"))).alias("m")).first()
+    assert err.f < err.m
