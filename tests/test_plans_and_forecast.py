@@ -14,7 +14,7 @@ from metricmill.plans import analysis, checks, faults, profiles, sketches
 JOBS = [
     analysis.detect_metric_drop, analysis.drops_with_ops_context, analysis.incident_episodes,
     analysis.monthly_calendar_rollup, analysis.kpi_ratios_daily, analysis.top_units_by_revenue_monthly,
-    analysis.metric_forecast, checks.check_landing, checks.landing_reconciliation, checks.check_reconciliation,
+    analysis.metric_forecast, analysis.event_lead_lag, analysis.unit_metric_outliers, checks.check_landing, checks.landing_reconciliation, checks.check_reconciliation,
     faults.assign_event_ids, faults.inject_duplicates, profiles.missing_unit_days, profiles.duplicate_profile,
     sketches.approx_top_event_units,
 ]
