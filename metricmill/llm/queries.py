@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metricmill.llm import bpe, exact_dedup, language_id, license_scan, sharding, token_files, warc
+from metricmill.llm import bpe, exact_dedup, language_id, license_scan, near_dedup, sharding, token_files, warc
 from metricmill.sources.tables import checkpointed, fresh_path
 
 
@@ -67,3 +67,8 @@ def token_round_trip(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def near_copies(spark: SparkSession, root: str) -> DataFrame:
+    """The group of near-duplicates that each document belongs to."""
+    return near_dedup.find_groups(_table(spark, root, "documents"))
