@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metricmill.llm import bpe, exact_dedup, language_id, license_scan, near_dedup, sharding, token_files, warc
+from metricmill.llm import bpe, decontamination, exact_dedup, language_id, license_scan, near_dedup, quality, sharding, token_files, warc
 from metricmill.sources.tables import checkpointed, fresh_path
 
 
@@ -72,3 +72,14 @@ def token_round_trip(spark: SparkSession, root: str) -> DataFrame:
 def near_copies(spark: SparkSession, root: str) -> DataFrame:
     """The group of near-duplicates that each document belongs to."""
     return near_dedup.find_groups(_table(spark, root, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """The benchmark items that documents contain."""
+    return decontamination.find_contaminated(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """A quality score for each document, learned from the labelled ones, and whether it is kept."""
+    docs = _table(spark, root, "documents")
+    return quality.classify(docs, quality.train(docs, _table(spark, root, "labels")))
