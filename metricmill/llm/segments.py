@@ -15,8 +15,9 @@ from collections.abc import Callable, Iterable
 # Some libraries count U+180E as white space and others don't, so no cut is made before it.
 _CUT = re.compile(" (?=[^\\s᠎])")
 
-# Segments kept in a worker's cache before it starts anew.
-CACHE_SIZE = 600_000
+# Segments and words kept in a worker's cache before it starts anew.
+CACHE_SIZE = 1_200_000
+WORD_CACHE_SIZE = 800_000
 
 
 def cut(text: str) -> list[str]:
@@ -25,23 +26,38 @@ def cut(text: str) -> list[str]:
 
 
 class SegmentCache:
-    """Encodings of segments, computed many at a time and kept up to ``size`` of them."""
+    """Encodings of segments, computed many at a time and kept up to a limit.
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], size: int = CACHE_SIZE):
+    A segment of letters and closing punctuation is two words to the tokenizer;
+    they are encoded apart, as there are fewer of them than of segments.
+    """
+
+    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]]):
         self._encode = encode
-        self._size = size
-        self._known: dict[str, bytes] = {}
+        self._segments: dict[str, bytes] = {}
+        self._words: dict[str, bytes] = {}
+
+    def _learn(self, segments: list[str]) -> None:
+        parts = []
+        for s in segments:
+            letters = s.rstrip(".,;:!?")
+            parts.append((" " + letters, s[len(letters) :]) if letters.isalpha() else (" " + s, ""))
+        if len(self._words) > WORD_CACHE_SIZE:
+            self._words = {}
+        words = self._words
+        new = list({w for pair in parts for w in pair if w not in words})
+        words.update(zip(new, self._encode(new)))
+        self._segments.update((s, words[a] + words[b]) for s, (a, b) in zip(segments, parts))
 
     def encode_texts(self, texts: list[str]) -> list[bytes]:
         """For each text its ids as little-endian unsigned 32-bit integers."""
-        if len(self._known) > self._size:
-            self._known = {}
-        known = self._known
+        if len(self._segments) > CACHE_SIZE:
+            self._segments = {}
         pieces = [cut(t) for t in texts]
-        new = list({s for p in pieces for s in p[1:] if s not in known})
-        known.update(zip(new, self._encode([" " + s for s in new])))
-        heads = self._encode([p[0] for p in pieces])
-        return [head + b"".join([known[s] for s in p[1:]]) for head, p in zip(heads, pieces)]
+        heads = self._encode([p.pop(0) for p in pieces])
+        self._learn(list(set().union(*pieces).difference(self._segments)))
+        ids = self._segments.__getitem__
+        return [head + b"".join(map(ids, p)) for head, p in zip(heads, pieces)]
 
 
 def text_blocks(texts: list[str], max_chars: int = 8_000_000) -> Iterable[tuple[int, int]]:
