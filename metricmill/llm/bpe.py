@@ -37,7 +37,7 @@ def tokenizer_path(name: str = "byte_bpe_50k.json", folder: str | None = None) -
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def _byte_of_char() -> dict[str, int]:
+def byte_of_char() -> dict[str, int]:
     """Tokenizer files write each byte as a printable character; unprintable ones start at U+0100."""
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
     table = {chr(b): b for b in printable}
@@ -45,16 +45,22 @@ def _byte_of_char() -> dict[str, int]:
     return table | {chr(256 + i): b for i, b in enumerate(rest)}
 
 
+def check_byte_level(spec: dict) -> None:
+    """Raise ValueError unless a tokenizer cuts and spells texts as this module does."""
+    before = spec["pre_tokenizer"] or {}
+    plain = before.get("type") == "ByteLevel" and before.get("use_regex", True) and not before.get("add_prefix_space")
+    if not plain or spec["normalizer"]:
+        raise ValueError("a byte-level tokenizer is needed, without a normalizer or a space put first")
+
+
 class BytePairCodec:
     """Encoder and decoder for one byte-level tokenizer file, given as its JSON text."""
 
     def __init__(self, spec: str):
         spec_json = json.loads(spec)
-        model, before = spec_json["model"], spec_json["pre_tokenizer"] or {}
-        if before.get("type") != "ByteLevel" or not before.get("use_regex", True) or spec_json["normalizer"]:
-            raise ValueError("a byte-level tokenizer without a normalizer is needed")
-        self._space_first = before.get("add_prefix_space", False)
-        byte = _byte_of_char()
+        check_byte_level(spec_json)
+        model = spec_json["model"]
+        byte = byte_of_char()
         raw = lambda token: bytes(byte[c] for c in token)
         added = {t["content"]: t["id"] for t in spec_json["added_tokens"]}
         vocab = {raw(t): i for t, i in model["vocab"].items() if t not in added}
@@ -158,8 +164,6 @@ class BytePairCodec:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """For each text its ids as little-endian unsigned 32-bit integers."""
-        if self._space_first:
-            texts = [t if t[:1].isspace() or not t else " " + t for t in texts]
         return self._cache.encode_texts(texts)
 
     def decode(self, ids: np.ndarray) -> str:

@@ -10,6 +10,7 @@ of a page can be decoded alone.
 
 from __future__ import annotations
 
+import json
 import os
 from array import array
 from collections.abc import Iterator
@@ -21,6 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from metricmill.llm.bpe import byte_of_char, check_byte_level
 from metricmill.llm.packing import pack, unpack
 from metricmill.llm.segments import SegmentCache, text_blocks
 
@@ -36,12 +38,24 @@ def _library_cache(spec: str) -> SegmentCache:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
     from tokenizers import Tokenizer
 
+    check_byte_level(json.loads(spec))
     tokenizer = Tokenizer.from_str(spec)
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
+    char_of = {b: c for c, b in byte_of_char().items()}
+    split = tokenizer.model.tokenize
+
     def run(texts: list[str]) -> list[bytes]:
-        return [array("I", e.ids).tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        # A space and letters are always one word, which the model can split without looking for words first.
+        out = [
+            array("I", [t.id for t in split(x.encode().decode("latin-1").translate(char_of))]).tobytes() if x[:1] == " " and x[1:].isalpha() else None
+            for x in texts
+        ]
+        rest = [i for i, ids in enumerate(out) if ids is None]
+        for i, e in zip(rest, tokenizer.encode_batch_fast([texts[i] for i in rest], add_special_tokens=False)):
+            out[i] = array("I", e.ids).tobytes()
+        return out
 
     return SegmentCache(run)
 
