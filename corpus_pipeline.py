@@ -48,8 +48,7 @@ def clean_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 def encoded_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Each document's token ids, their number, and whether they decode to the same text."""
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    spec = bpe.read_spec(bpe.tokenizer_path())
-    both = bpe.decode(bpe.encode(texts, spec), spec)
+    both = bpe.encode(texts, bpe.read_spec(bpe.tokenizer_path()), decoded_col="decoded")
     return both.select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), (F.col("decoded") == F.col("text")).alias("lossless"))
 
 

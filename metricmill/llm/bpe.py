@@ -23,7 +23,6 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 from metricmill.llm.segments import SegmentCache, text_blocks
@@ -186,25 +185,31 @@ def _with_column(batch: pa.RecordBatch, values: pa.Array) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([*batch.columns, values], [str(i) for i in range(batch.num_columns + 1)])
 
 
-def encode(docs: DataFrame, spec: str, text_col: str = "text", out_col: str = "ids") -> DataFrame:
+def encode(docs: DataFrame, spec: str, text_col: str = "text", out_col: str = "ids", decoded_col: str | None = None) -> DataFrame:
     """``docs`` with the token ids of every whole text in a new column.
 
     A null or empty text has no ids.  Other columns stay as they are, repeated
-    rows too; ``out_col`` must not be among them.
+    rows too; ``out_col`` must not be among them.  ``decoded_col`` names one
+    more column for the text that the ids decode to, made in the same pass.
     """
     at = docs.columns.index(text_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = codec(spec)
         for batch in batches:
-            texts = [t or "" for t in batch.column(at).to_pylist()]
-            for start, end in text_blocks(texts):
-                raw = bpe.encode(texts[start:end])
+            for start, texts in text_blocks(batch.column(at)):
+                raw = bpe.encode(texts)
                 ends = np.cumsum([0, *(len(r) // 4 for r in raw)]).astype(np.int32)
                 ids = pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(raw), np.int32))
-                yield _with_column(batch.slice(start, end - start), ids)
+                out = _with_column(batch.slice(start, len(texts)), ids)
+                if decoded_col:
+                    out = _with_column(out, pa.array([bpe.decode(np.frombuffer(r, "<u4").astype(np.int64)) for r in raw], pa.string()))
+                yield out
 
-    return docs.mapInArrow(run, StructType([*docs.schema, StructField(out_col, ArrayType(IntegerType()))]))
+    added = [StructField(out_col, ArrayType(IntegerType()))]
+    if decoded_col:
+        added.append(StructField(decoded_col, StringType()))
+    return docs.mapInArrow(run, StructType([*docs.schema, *added]))
 
 
 def decode(docs: DataFrame, spec: str, ids_col: str = "ids", out_col: str = "decoded") -> DataFrame:
@@ -227,9 +232,3 @@ def read_spec(path: str) -> str:
     """The JSON text of a tokenizer file."""
     with open(path, encoding="utf-8") as f:
         return f.read()
-
-
-def round_trip(docs: DataFrame, spec: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id_col``, the token ids of every text, and the text that they decode to."""
-    rows = docs.select(F.col(id_col), F.col(text_col).alias("text"))
-    return decode(encode(rows, spec), spec).select(id_col, "ids", "decoded")

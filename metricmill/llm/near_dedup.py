@@ -33,7 +33,7 @@ BATCH = 20  # hashes compared before the next decision
 MISS = 1e-4  # chance at most that a pruned pair was similar enough
 BLOCK_ROWS = 4_096  # signatures that one task compares with each other
 BLOCK_SHINGLES = 2_000_000  # shingles that one task compares with each other
-_WORD_CACHE = 1_000_000
+_WORD_CACHE = 300_000  # hashes kept in a worker
 
 _FACTORS = np.random.default_rng(7).integers(1 << 16, 1 << 31, BANDS * ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 

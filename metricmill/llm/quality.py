@@ -22,12 +22,12 @@ from pyspark.sql import functions as F
 from metricmill.llm.decontamination import words
 from metricmill.llm.license_scan import words as words_of
 
-SAMPLE_ROWS = 20_000  # labelled documents learned from, and as many unlabelled ones, at most
+SAMPLE_ROWS = 12_000  # labelled documents learned from, and as many unlabelled ones, at most
 ROUNDS = 3
 SURE = 0.98  # probability from which a view's own label teaches the other
 GOOD_KEPT = 0.998  # share of good documents that the threshold must keep
 WORD_DOCS, WORD_SHARE, MAX_WORDS = 5, 0.8, 1_000  # for the list of abusive words
-SLOTS = 64  # sources and languages are told apart by so many hash values each
+SLOTS = 32  # sources and languages are told apart by so many hash values each
 
 _UPPER, _LOWER, _DIGIT = (bytes(range(*r)) for r in ((65, 91), (97, 123), (48, 58)))
 _SPACE, _STOP = b" \t\r\x0b\x0c\n", b".,;:?'\"-()"
@@ -168,21 +168,24 @@ def train(docs: DataFrame, labels: DataFrame) -> Classifier | None:
         for batch in batches:
             text, metadata = _features(batch, abusive)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(5), pa.array(text.tolist(), pa.list_(pa.float64())), pa.array(metadata.tolist(), pa.list_(pa.float64()))],
+                [batch.column(0), batch.column(5), *(pa.array([r.astype("<f4").tobytes() for r in x], pa.binary()) for x in (text, metadata))],
                 ["doc_id", "good", "text", "metadata"],
             )
 
     rows = _views(docs)
     unlabelled = _sampled(docs.select("doc_id"), SAMPLE_ROWS).select(F.col("doc_id").cast("long").alias("doc_id")).distinct()
     picked = sample.select("doc_id", "good").unionByName(unlabelled.join(labels, "doc_id", "left_anti").withColumn("good", F.lit(None).cast("boolean")))
-    out = rows.join(F.broadcast(picked), "doc_id").mapInArrow(run, "doc_id long, good boolean, text array<double>, metadata array<double>")
-    out = sorted(out.collect(), key=lambda r: (r["doc_id"], r["text"]))
+    out = rows.join(F.broadcast(picked), "doc_id").mapInArrow(run, "doc_id long, good boolean, text binary, metadata binary")
+    out = sorted(out.collect(), key=lambda r: (r["doc_id"], bytes(r["text"])))
     with_label, without = [r for r in out if r["good"] is not None], [r for r in out if r["good"] is None]
     good = np.array([r["good"] for r in with_label], float)
     if len(good) < 6 or len({*good[np.arange(len(good)) % 3 != 2]}) < 2:
         return None
-    both = lambda rows, like: tuple(np.array([r[k] for r in rows]).reshape(len(rows), -1 if rows else len(like[0][k])) for k in ("text", "metadata"))
-    return co_train(both(with_label, out), good, both(without, out), abusive)
+
+    def both(rows: list) -> tuple[np.ndarray, np.ndarray]:
+        return tuple(np.frombuffer(b"".join(r[k] for r in rows), "<f4").reshape(len(rows), len(out[0][k]) // 4).astype(float) for k in ("text", "metadata"))
+
+    return co_train(both(with_label), good, both(without), abusive)
 
 
 def classify(docs: DataFrame, model: Classifier | None) -> DataFrame:

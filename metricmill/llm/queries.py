@@ -62,7 +62,8 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Digests of each document's token ids and of the text that they decode to."""
-    both = bpe.round_trip(_table(spark, root, "documents"), bpe.read_spec(bpe.tokenizer_path()))
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    both = bpe.encode(docs, bpe.read_spec(bpe.tokenizer_path()), decoded_col="decoded")
     return both.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),

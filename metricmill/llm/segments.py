@@ -10,14 +10,15 @@ a cache.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+
+import pyarrow as pa
 
 # Some libraries count U+180E as white space and others don't, so no cut is made before it.
 _CUT = re.compile(" (?=[^\\s᠎])")
 
-# Segments and words kept in a worker's cache before it starts anew.
-CACHE_SIZE = 1_200_000
-WORD_CACHE_SIZE = 800_000
+# Segments and words kept in a worker's cache before it starts anew, some 200 bytes each.
+CACHE_SIZE = 250_000
 
 
 def cut(text: str) -> list[str]:
@@ -32,8 +33,9 @@ class SegmentCache:
     they are encoded apart, as there are fewer of them than of segments.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]]):
+    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], size: int = CACHE_SIZE):
         self._encode = encode
+        self._size = size
         self._segments: dict[str, bytes] = {}
         self._words: dict[str, bytes] = {}
 
@@ -42,7 +44,7 @@ class SegmentCache:
         for s in segments:
             letters = s.rstrip(".,;:!?")
             parts.append((" " + letters, s[len(letters) :]) if letters.isalpha() else (" " + s, ""))
-        if len(self._words) > WORD_CACHE_SIZE:
+        if len(self._words) > self._size:
             self._words = {}
         words = self._words
         new = list({w for pair in parts for w in pair if w not in words})
@@ -51,7 +53,7 @@ class SegmentCache:
 
     def encode_texts(self, texts: list[str]) -> list[bytes]:
         """For each text its ids as little-endian unsigned 32-bit integers."""
-        if len(self._segments) > CACHE_SIZE:
+        if len(self._segments) > self._size:
             self._segments = {}
         pieces = [cut(t) for t in texts]
         heads = self._encode([p.pop(0) for p in pieces])
@@ -60,13 +62,15 @@ class SegmentCache:
         return [head + b"".join(map(ids, p)) for head, p in zip(heads, pieces)]
 
 
-def text_blocks(texts: list[str], max_chars: int = 8_000_000) -> Iterable[tuple[int, int]]:
-    """Ranges of ``texts`` that hold about ``max_chars`` characters, so that memory stays bounded."""
-    start = size = 0
-    for i, t in enumerate(texts):
-        if size and size + len(t) > max_chars:
-            yield start, i
-            start, size = i, 0
-        size += len(t)
-    if start < len(texts):
-        yield start, len(texts)
+def text_blocks(column: pa.Array, max_chars: int = 2_000_000) -> Iterator[tuple[int, list[str]]]:
+    """The texts of a column, null ones as empty, in runs of about ``max_chars`` characters with their first row."""
+    first, block, size = 0, [], 0
+    for row, value in enumerate(column):
+        text = value.as_py() or ""
+        if block and size + len(text) > max_chars:
+            yield first, block
+            first, block, size = row, [], 0
+        block.append(text)
+        size += len(text)
+    if block:
+        yield first, block

@@ -26,6 +26,7 @@ from metricmill.llm.bpe import byte_of_char, check_byte_level
 from metricmill.llm.packing import pack, unpack
 from metricmill.llm.segments import SegmentCache, text_blocks
 
+CACHE_SIZE = 1_000_000  # segments and words whose ids a worker keeps
 PAGE_CHARS = 2_000_000  # text in a page; a longer document has a page of its own
 PAGE_SCHEMA = (
     "shard int, page int, first long, n_ids long, doc_ids array<long>, lengths array<long>, "
@@ -57,7 +58,7 @@ def _library_cache(spec: str) -> SegmentCache:
             out[i] = array("I", e.ids).tobytes()
         return out
 
-    return SegmentCache(run)
+    return SegmentCache(run, CACHE_SIZE)
 
 
 def write_tokens(docs: DataFrame, path: str, spec: str, end_id: int = 0) -> None:
@@ -73,14 +74,13 @@ def write_tokens(docs: DataFrame, path: str, spec: str, end_id: int = 0) -> None
         shard, page, first = TaskContext.get().partitionId(), 0, 0
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
-            texts = [t or "" for t in batch.column(1).to_pylist()]
-            for start, stop in text_blocks(texts, PAGE_CHARS):
-                raw = [r + end for r in library.encode_texts(texts[start:stop])]
+            for start, texts in text_blocks(batch.column(1), PAGE_CHARS):
+                raw = [r + end for r in library.encode_texts(texts)]
                 ids = np.frombuffer(b"".join(raw), "<u4")
                 words, offsets = pack(ids)
                 row = {
                     "shard": shard, "page": page, "first": first, "n_ids": len(ids),
-                    "doc_ids": batch.column(0)[start:stop].to_pylist(), "lengths": [len(r) // 4 for r in raw],
+                    "doc_ids": batch.column(0).slice(start, len(texts)).to_pylist(), "lengths": [len(r) // 4 for r in raw],
                     "offsets": offsets.astype("<i4").tobytes(), "words": words.tobytes(),
                 }
                 yield pa.RecordBatch.from_pylist([row], _ARROW)
