@@ -18,10 +18,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Patterns of well-formed values (ASCII digits only).
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-INT_PATTERN = r"^[+-]?[0-9]+(\.0*)?$"
-DOUBLE_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# Patterns of well-formed values (ASCII digits only).  They end with \\z, as $ would let a final line break pass.
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+INT_PATTERN = r"^[+-]?[0-9]+(\.0*)?\z"
+DOUBLE_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # Only spaces and tabs count as padding; a no-break space is content.
 _PAD = " \t"

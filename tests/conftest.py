@@ -68,27 +68,37 @@ def duck(root: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def _norm(v, digits: int):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "NaN"
-        return round(v, digits) if abs(v) < 1e12 else float(f"{v:.{digits + 3}g}")
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x, digits) for x in v)
-    return v
+def _plain(v):
+    return tuple(_plain(x) for x in v) if isinstance(v, (list, tuple)) else v
 
 
-def rows_of_spark(df, digits: int = 6) -> list[tuple]:
-    return sorted((tuple(_norm(v, digits) for v in r) for r in df.collect()), key=repr)
+def _order(row: tuple):
+    """Rows sort by everything exact first, so that numbers which differ in their last bits don't change the order."""
+    return repr([v for v in row if not isinstance(v, float)]), [v if v == v else math.inf for v in row if isinstance(v, float)]
 
 
-def rows_of_duck(con, sql: str, digits: int = 6) -> list[tuple]:
-    return sorted((tuple(_norm(v, digits) for v in r) for r in con.execute(sql).fetchall()), key=repr)
+def _close(a, b, digits: int) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isnan(a) and math.isnan(b) or math.isclose(a, b, rel_tol=1e-9, abs_tol=10.0**-digits)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, digits) for x, y in zip(a, b))
+    return a == b
 
 
-def assert_same_rows(spark_df, con, sql: str, digits: int = 6):
-    got = rows_of_spark(spark_df, digits)
-    want = rows_of_duck(con, sql, digits)
+def rows_of_spark(df) -> list[tuple]:
+    return sorted((_plain(tuple(r)) for r in df.collect()), key=_order)
+
+
+def rows_of_duck(con, sql: str) -> list[tuple]:
+    return sorted((_plain(r) for r in con.execute(sql).fetchall()), key=_order)
+
+
+def assert_close(got: list[tuple], want: list[tuple], digits: int = 6):
+    """The same rows, with numbers within a relative 1e-9 or ``digits`` decimals."""
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
     for g, w in zip(got, want):
-        assert g == w, f"first difference: spark {g} vs duckdb {w}"
+        assert _close(g, w, digits), f"first difference: {g} vs {w}"
+
+
+def assert_same_rows(spark_df, con, sql: str, digits: int = 6):
+    assert_close(rows_of_spark(spark_df), rows_of_duck(con, sql), digits)

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from metricmill.plans import incremental
 from metricmill.plans.medallion_sql import BRONZE_SQL, FACT_METRIC_DAILY_SQL, LAND_RAW_BATCH_SQL, RESTATEMENT_DIFF_SQL, SILVER_SQL
 from metricmill.sources import landing
+from metricmill.specs import SALES
 
 from .conftest import assert_same_rows, duck
 
@@ -48,7 +50,7 @@ def test_silver_restatement_matches_rebuild_at_each_step(spark, small_root, tmp_
     from metricmill.sources.tables import read_table
     from metricmill.specs import SALES
 
-    from .conftest import rows_of_spark
+    from .conftest import assert_close, rows_of_spark
 
     raw = read_raw(spark, small_root, SALES)
     steps = incremental.monthly_steps(raw)[:3]
@@ -58,7 +60,7 @@ def test_silver_restatement_matches_rebuild_at_each_step(spark, small_root, tmp_
         upto = max(steps[i])
         got = read_table(spark, f"{base}/silver", Layers(spark, small_root, upto).silver(SALES).schema)
         want = Layers(spark, small_root, batch_upto=upto).silver(SALES)
-        assert rows_of_spark(got) == rows_of_spark(want)
+        assert_close(rows_of_spark(got), rows_of_spark(want))
 
 
 def test_daily_refresh_returns_long_table(spark, small_root, con):
@@ -66,14 +68,14 @@ def test_daily_refresh_returns_long_table(spark, small_root, con):
 
 
 def test_refresh_resumes_after_a_partial_run(spark, small_root, tmp_path):
-    from .conftest import rows_of_spark
+    from .conftest import assert_close, rows_of_spark
 
     out = str(tmp_path / "refresh")
     paths = incremental.refresh_all(spark, small_root, out)
     first = rows_of_spark(spark.read.parquet(paths["fact_metric_daily"]))
     # Rebuild everything from scratch into the same folder: identical tables.
     incremental.refresh_all(spark, small_root, out, resume=False)
-    assert rows_of_spark(spark.read.parquet(paths["fact_metric_daily"])) == first
+    assert_close(rows_of_spark(spark.read.parquet(paths["fact_metric_daily"])), first)
 
 
 def test_restatement_diff_matches_sql(spark, small_root, con):
@@ -96,10 +98,24 @@ def test_analyses_read_a_refreshed_warehouse(spark, small_root, tmp_path):
     from metricmill.plans import analysis, profiles
     from metricmill.plans.layers import StoredLayers, layers_for
 
-    from .conftest import rows_of_spark
+    from .conftest import assert_close, rows_of_spark
 
     out = str(tmp_path / "warehouse")
     incremental.refresh_all(spark, small_root, out)
     assert isinstance(layers_for(spark, out), StoredLayers)
     for fn in (analysis.detect_metric_drop, analysis.kpi_ratios_daily, profiles.imputation_share):
-        assert rows_of_spark(fn(spark, out)) == rows_of_spark(fn(spark, small_root)), fn.__name__
+        assert_close(rows_of_spark(fn(spark, out)), rows_of_spark(fn(spark, small_root)))
+
+
+def test_batch_ingested_again_leaves_no_old_row(spark, small_root, tmp_path):
+    from metricmill.plans.incremental import ingest_batches
+
+    raw = spark.read.parquet(f"{small_root}/raw_sales.parquet")
+    batch = raw.groupBy("batch_date").agg(F.countDistinct("ingestion_date").alias("n")).orderBy(F.desc("n"), "batch_date").first()["batch_date"]
+    arrival = raw.where(F.col("batch_date") == batch).agg(F.min("ingestion_date")).first()[0]
+    table = str(tmp_path / "bronze")
+    ingest_batches(raw, SALES, table)
+    changed = raw.where((F.col("batch_date") == batch) & (F.col("ingestion_date") != arrival))
+    ingest_batches(changed, SALES, table)
+    want = raw.where(F.col("batch_date") != batch).count() + changed.count()
+    assert spark.read.parquet(table).count() == want

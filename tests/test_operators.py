@@ -94,6 +94,11 @@ def test_typing_rules(spark):
     assert got[None] == (None, None, None)
 
 
+def test_line_break_is_no_padding(spark):
+    df = spark.createDataFrame([("42\n",), ("4.5\n",), ("2025-01-01\n",)], "s string")
+    assert [tuple(r) for r in df.select(parse_int("s"), parse_double("s"), parse_date("s")).collect()] == [(None,) * 3] * 3
+
+
 def test_sales_fixture_silver(spark, fixture_root):
     rows = {r.date: r for r in Layers(spark, fixture_root).silver(SALES).collect()}
     assert len(rows) == 4
