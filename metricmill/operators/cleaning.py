@@ -59,9 +59,12 @@ def fill_group_mean(df: DataFrame, cols: Sequence[str], group: Sequence[str] = (
     A group with no present value keeps NULL.  The mean is a window aggregate
     over the group, so the rows are shuffled once by the group key and no side
     table is joined back; a group holds one row per day, so its size is bounded
-    by the calendar however large the data grows.
+    by the calendar however large the data grows.  Values are added up in date
+    order, so the mean is the same to the last bit however the rows are dealt.
     """
     w = Window.partitionBy(*group)
+    if "date" in df.columns:
+        w = w.orderBy("date").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     fills = {}
     for c in cols:
         present = F.when(~_is_missing(df, c), F.col(c))
@@ -96,8 +99,11 @@ def clean(bronze: DataFrame, spec: FeedSpec) -> DataFrame:
     flags, counts filled with 0, amounts with the unit's mean, categories with
     a label.  Arrival and landing columns are not carried.
     """
-    order = survivor_order(spec)
-    kept = keep_latest(bronze, spec.key, order)
+    return finish(keep_latest(bronze, spec.key, survivor_order(spec)), spec)
+
+
+def finish(kept: DataFrame, spec: FeedSpec) -> DataFrame:
+    """Silver rows of a feed from the one row kept per business key: flags, then fills."""
     out_cols = [*spec.key, *[c for c in ("unit_id", "date") if c not in spec.key], *spec.measure_names]
     kept = kept.select(*out_cols)
     kept = flag_missing(kept, [m.name for m in spec.flagged])
@@ -119,6 +125,7 @@ __all__ = [
     "fill_group_mean",
     "fill_label",
     "fill_zero",
+    "finish",
     "flag_missing",
     "keep_latest",
     "survivor_order",

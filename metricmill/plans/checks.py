@@ -16,28 +16,13 @@ from ..operators.reshape import union_all
 from ..operators.typed import bronze_schema
 from ..sources.raw import read_landing_log
 from ..specs import FEEDS, OPS_EVENTS, FeedSpec
-from .layers import CALENDAR_END, CALENDAR_START, layers_for
+from .layers import CALENDAR_END, CALENDAR_START, fact_columns, layers_for, silver_columns
 
 
 def _ddl_pairs(ddl: str) -> list[tuple[str, str]]:
     return [tuple(part.strip().split(" ", 1)) for part in ddl.split(",")]
 
 
-def silver_columns(s: FeedSpec) -> list[tuple[str, str]]:
-    kinds = {"int": "int", "double": "double", "text": "string"}
-    cols = [("event_id", "string")] if s.is_event_log else []
-    cols += [("unit_id", "bigint"), ("date", "date")]
-    cols += [(m.name, kinds[m.kind]) for m in s.measures]
-    cols += [(f"{m.name}_was_missing", "boolean") for m in s.flagged]
-    return cols
-
-
-def fact_columns(s: FeedSpec) -> list[tuple[str, str]]:
-    if s.is_event_log:
-        return [("unit_id", "bigint"), ("date", "date"), ("event_type", "string"), ("event_count", "bigint")]
-    return [c for c in silver_columns(s) if not c[0].endswith("_was_missing")]
-
-
 DIM_DATE_COLUMNS = [("date", "date"), ("year", "int"), ("month", "int"), ("quarter", "int"),
                     ("day_of_week", "int"), ("day_name", "string"), ("is_weekend", "boolean")]
 METRIC_DAILY_COLUMNS = [("unit_id", "bigint"), ("date", "date"), ("metric_name", "string"), ("value", "double")]
@@ -64,7 +49,7 @@ def check_non_empty(spark: SparkSession, root: str) -> DataFrame:
 
 def check_schema(spark: SparkSession, root: str) -> DataFrame:
     """Each table's columns and types against its declared schema; silver must not carry ingestion_date."""
-    tables = layers_for(spark, root).tables()
+    tables = layers_for(spark, root).written_tables()
     absent = {s.silver_table: ["ingestion_date"] for s in FEEDS}
     return quality.check_schema(spark, tables, table_schemas(), absent)
 
@@ -95,7 +80,7 @@ def check_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 
 def check_metric_cardinality(spark: SparkSession, root: str, minimum: int = 10) -> DataFrame:
     """The long table carries at least ``minimum`` metrics and exactly its four columns."""
-    long = layers_for(spark, root).metric_daily()
+    long = layers_for(spark, root).written_tables()["fact_metric_daily"]
     return quality.check_min_distinct(long, "metric_name", minimum, [c for c, _ in METRIC_DAILY_COLUMNS])
 
 

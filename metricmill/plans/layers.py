@@ -107,6 +107,10 @@ class Layers:
         out["fact_metric_daily"] = self.metric_daily()
         return out
 
+    def written_tables(self) -> dict[str, DataFrame]:
+        """The twenty tables with the columns and types that they really have."""
+        return self.tables()
+
 
 class StoredLayers(Layers):
     """The same layers read from a warehouse written by a full refresh.
@@ -132,31 +136,40 @@ class StoredLayers(Layers):
 
     def silver(self, feed: FeedSpec | str) -> DataFrame:
         s = feed if isinstance(feed, FeedSpec) else spec(feed)
-        return self._get("silver", s.feed, lambda: self._stored(s.silver_table, silver_ddl(s)))
+        return self._get("silver", s.feed, lambda: self._stored(s.silver_table, _ddl(silver_columns(s))))
 
     def fact(self, feed: FeedSpec | str) -> DataFrame:
         s = feed if isinstance(feed, FeedSpec) else spec(feed)
-        return self._get("fact", s.feed, lambda: self._stored(s.fact, fact_ddl(s)))
+        return self._get("fact", s.feed, lambda: self._stored(s.fact, _ddl(fact_columns(s))))
 
     def metric_daily(self) -> DataFrame:
         return self._get("gold", "metric_daily", lambda: self._stored(
             "fact_metric_daily", "unit_id bigint, date date, metric_name string, value double"))
 
+    def dim_date(self) -> DataFrame:
+        return self.spark.read.parquet(f"{self.warehouse}/dim_date")
+
+    def written_tables(self) -> dict[str, DataFrame]:
+        return {name: self.spark.read.parquet(f"{self.warehouse}/{name}") for name in self.tables()}
+
 
-def silver_ddl(s: FeedSpec) -> str:
-    """DDL schema of a feed's silver table."""
+def silver_columns(s: FeedSpec) -> list[tuple[str, str]]:
+    """Columns and Spark type names of a feed's silver table."""
     cols = [("event_id", "string")] if s.is_event_log else []
     cols += [("unit_id", "bigint"), ("date", "date")]
     cols += [(m.name, SILVER_TYPES[m.kind]) for m in s.measures]
-    cols += [(f"{m.name}_was_missing", "boolean") for m in s.flagged]
-    return ", ".join(f"{c} {t}" for c, t in cols)
+    return cols + [(f"{m.name}_was_missing", "boolean") for m in s.flagged]
 
 
-def fact_ddl(s: FeedSpec) -> str:
-    """DDL schema of a feed's daily fact table."""
+def fact_columns(s: FeedSpec) -> list[tuple[str, str]]:
+    """Columns and Spark type names of a feed's daily fact table."""
     if s.is_event_log:
-        return "unit_id bigint, date date, event_type string, event_count bigint"
-    return ", ".join(["unit_id bigint", "date date", *[f"{m.name} {SILVER_TYPES[m.kind]}" for m in s.measures]])
+        return [("unit_id", "bigint"), ("date", "date"), ("event_type", "string"), ("event_count", "bigint")]
+    return [c for c in silver_columns(s) if not c[0].endswith("_was_missing")]
+
+
+def _ddl(columns: list[tuple[str, str]]) -> str:
+    return ", ".join(f"{c} {t}" for c, t in columns)
 
 
 def layers_for(spark: SparkSession, root: str) -> Layers:
@@ -174,7 +187,7 @@ __all__ = [
     "StoredLayers",
     "date_spine",
     "dim_date",
-    "fact_ddl",
+    "fact_columns",
     "layers_for",
-    "silver_ddl",
+    "silver_columns",
 ]

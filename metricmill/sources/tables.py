@@ -152,6 +152,62 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(conf).exists(p)
 
 
+def _file_system(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and the path as it takes it."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders directly under ``path``; none when it doesn't exist."""
+    fs, p = _file_system(spark, path)
+    return [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file."""
+    fs, p = _file_system(spark, path)
+    out = fs.create(p, True)
+    try:
+        out.write(bytearray(text, "utf-8"))
+    finally:
+        out.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """A small text file's contents, or None when there is no such file."""
+    fs, p = _file_system(spark, path)
+    if not fs.exists(p):
+        return None
+    stream = fs.open(p)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def rename(spark: SparkSession, old: str, new: str) -> None:
+    fs, p = _file_system(spark, old)
+    if not fs.rename(p, _file_system(spark, new)[1]):
+        raise RuntimeError(f"could not rename {old} to {new}")
+
+
+def delete_written(spark: SparkSession, path: str) -> None:
+    """Delete a file or folder that the caller wrote in this run; never one that it was given."""
+    fs, p = _file_system(spark, path)
+    fs.delete(p, True)
+
+
+def files_digest(spark: SparkSession, paths: list[str]) -> str:
+    """A short text that changes when a file under ``paths`` is added, removed or rewritten.
+
+    Only names, lengths and modification times are read, by Spark's tasks.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    row = files.agg(F.count(F.lit(1)), F.expr("bit_xor(xxhash64(path, length, modificationTime))")).first()
+    return f"{row[0]}-{row[1]}"
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """True when a table was fully written: its job committed a ``_SUCCESS`` marker."""
     return path_exists(spark, f"{path}/_SUCCESS")
@@ -159,14 +215,20 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 
 __all__ = [
     "checkpointed",
+    "child_names",
     "cluster_for_write",
+    "delete_written",
+    "files_digest",
     "files_per_partition",
     "fresh_path",
     "input_bytes",
     "is_complete",
     "path_exists",
     "read_table",
+    "read_text",
+    "rename",
     "work_dir",
     "write_and_read",
     "write_table",
+    "write_text",
 ]

@@ -1,10 +1,8 @@
-"""Replacing groups of rows in a partitioned Parquet table.
+"""Replacing groups of rows in a versioned table.
 
 Streaming jobs keep tables current by replacing, for each changed group (an
 event id, a unit, a unit-day), all of that group's rows.  Only partitions that
-hold a changed group's old or new rows are rewritten; the new contents are
-checkpointed first so the table is never read while being overwritten.  A
-partition left with no rows is overwritten by an empty file.  Replacing the
+hold a changed group's old or new rows are read and written.  Replacing the
 same groups with the same rows again changes nothing, which makes a repeated
 micro-batch harmless.
 """
@@ -13,12 +11,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..sources.tables import checkpointed, cluster_for_write, path_exists, read_table
-
-DEFAULT_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+from ..sources.tables import checkpointed
+from ..sources.versioned import VersionedTable
 
 
 def _match(keys: Sequence[str], prefix: str) -> Column:
@@ -29,38 +26,23 @@ def _match(keys: Sequence[str], prefix: str) -> Column:
 
 
 def replace_groups(
-    spark: SparkSession,
-    path: str,
-    schema: str,
-    rows: DataFrame,
-    groups: DataFrame,
-    group_keys: Sequence[str],
-    partition_col: str,
+    table: VersionedTable, rows: DataFrame, groups: DataFrame, group_keys: Sequence[str], label: str | None = None
 ) -> None:
-    """Make ``rows`` the only rows of the groups in ``groups``; other groups are kept."""
-    cols = [c.strip().split(" ")[0] for c in schema.split(",")]
-    rows = rows.select(*cols)
+    """Make ``rows`` the only rows of the groups in ``groups``; other groups are kept.
+
+    Where the partition column is one of the keys, the groups name their
+    partitions; otherwise the old rows are looked up by key.
+    """
+    part = table.partition_col
+    rows = checkpointed(rows.select(*table.columns))
     g = checkpointed(groups.select(*[F.col(k).alias(f"_g_{k}") for k in group_keys]).distinct())
-    new_parts = rows.select(F.col(partition_col).alias("_p"))
-    if not path_exists(spark, path):
-        content = checkpointed(rows)
-        emptied: list = []
+    if part in group_keys:
+        parts = g.select(F.col(f"_g_{part}"))
     else:
-        current = read_table(spark, path, schema)
-        old_parts = current.join(g, _match(group_keys, "_g_"), "left_semi").select(F.col(partition_col).alias("_p"))
-        parts = checkpointed(old_parts.unionByName(new_parts).distinct())
-        in_parts = F.col(partition_col).eqNullSafe(F.col("_p"))
-        kept = current.join(parts, in_parts, "left_semi").join(g, _match(group_keys, "_g_"), "left_anti")
-        content = checkpointed(kept.unionByName(rows))
-        filled = content.select(F.col(partition_col).alias("_q")).distinct()
-        # Partition values that end up without rows: at most the changed partitions.
-        emptied = [r[0] for r in parts.join(filled, F.col("_p").eqNullSafe(F.col("_q")), "left_anti").collect()]
-    (cluster_for_write(content, [partition_col]).write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path))
-    empty = spark.createDataFrame([], ", ".join(c for c in schema.split(",") if c.strip().split(" ")[0] != partition_col))
-    for value in emptied:
-        folder = DEFAULT_PARTITION if value is None else str(value)
-        empty.write.mode("overwrite").parquet(f"{path}/{partition_col}={folder}")
+        parts = table.read().join(g, _match(group_keys, "_g_"), "left_semi").select(part).union(rows.select(part))
+    values = [r[0] for r in parts.distinct().collect()]  # days, buckets or feeds
+    kept = table.read(values).join(g, _match(group_keys, "_g_"), "left_anti")
+    table.replace(kept.unionByName(rows), values, label)
 
 
 __all__ = ["replace_groups"]

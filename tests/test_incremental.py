@@ -5,12 +5,16 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from metricmill.plans import incremental
+from metricmill.operators.cleaning import clean
+from metricmill.operators.typed import type_feed
+from metricmill.plans import checks, incremental
 from metricmill.plans.medallion_sql import BRONZE_SQL, FACT_METRIC_DAILY_SQL, LAND_RAW_BATCH_SQL, RESTATEMENT_DIFF_SQL, SILVER_SQL
-from metricmill.sources import landing
-from metricmill.specs import SALES
+from metricmill.sources import landing, versioned
+from metricmill.sources.raw import read_raw
+from metricmill.sources.tables import rename, write_table
+from metricmill.specs import FEEDS, SALES
 
-from .conftest import assert_same_rows, duck
+from .conftest import assert_close, assert_same_rows, duck, rows_of_spark
 
 
 @pytest.fixture(scope="module")
@@ -23,8 +27,6 @@ def test_land_raw_batch_round_trips_text(spark, small_root, con):
 
 
 def test_land_batch_replaces_only_its_folder(spark, small_root, tmp_path):
-    from metricmill.sources.raw import read_raw
-
     raw = read_raw(spark, small_root, "sales")
     root = str(tmp_path / "landing")
     landing.land_batches(raw, root, "sales")
@@ -44,38 +46,103 @@ def test_silver_restatement_equals_rebuild(spark, small_root, con):
     assert_same_rows(df, con, SILVER_SQL["silver_sales"])
 
 
-def test_silver_restatement_matches_rebuild_at_each_step(spark, small_root, tmp_path):
-    from metricmill.plans.layers import Layers
-    from metricmill.sources.raw import read_raw
-    from metricmill.sources.tables import read_table
-    from metricmill.specs import SALES
-
-    from .conftest import assert_close, rows_of_spark
-
+def test_silver_restatement_matches_rebuild_after_every_batch(spark, small_root, tmp_path):
     raw = read_raw(spark, small_root, SALES)
-    steps = incremental.monthly_steps(raw)[:3]
-    base = str(tmp_path / "restate")
-    for i in range(len(steps)):
-        incremental.restate_silver(spark, raw, SALES, f"{base}/silver", f"{base}/state", f"{base}/progress", steps[: i + 1])
-        upto = max(steps[i])
-        got = read_table(spark, f"{base}/silver", Layers(spark, small_root, upto).silver(SALES).schema)
-        want = Layers(spark, small_root, batch_upto=upto).silver(SALES)
-        assert_close(rows_of_spark(got), rows_of_spark(want))
+    bronze = type_feed(raw, SALES).cache()
+    batches = [r[0] for r in raw.select("batch_date").distinct().orderBy("batch_date").limit(12).collect()]
+    for d in batches:
+        table = incremental.restate_silver(spark, bronze, SALES, str(tmp_path / "silver"), upto=d)
+        want = clean(bronze.where(F.col("batch_date") <= F.lit(d)), SALES)
+        assert_close(rows_of_spark(incremental.read_kept(table, SALES)), rows_of_spark(want))
+    assert table.snapshot().applied == [d.isoformat() for d in batches]
+
+
+def test_silver_restatement_goes_on_after_a_stop(spark, small_root, tmp_path, monkeypatch):
+    bronze = type_feed(read_raw(spark, small_root, SALES), SALES).where("batch_date <= '2025-01-08'").cache()
+    path = str(tmp_path / "silver")
+    for stop_at in (1, 3):  # before the first commit, and between two later ones
+        commits = []
+
+        def stopping(*args, stop_at=stop_at, commits=commits):
+            commits.append(args)
+            if len(commits) == stop_at:
+                raise RuntimeError("stopped")
+            rename(*args)
+
+        monkeypatch.setattr(versioned, "rename", stopping)
+        with pytest.raises(RuntimeError, match="stopped"):
+            incremental.restate_silver(spark, bronze, SALES, path)
+        monkeypatch.undo()
+    table = incremental.restate_silver(spark, bronze, SALES, path)
+    assert_close(rows_of_spark(incremental.read_kept(table, SALES)), rows_of_spark(clean(bronze, SALES)))
 
 
 def test_daily_refresh_returns_long_table(spark, small_root, con):
     assert_same_rows(incremental.daily_metrics_refresh(spark, small_root), con, FACT_METRIC_DAILY_SQL)
 
 
-def test_refresh_resumes_after_a_partial_run(spark, small_root, tmp_path):
-    from .conftest import assert_close, rows_of_spark
+@pytest.fixture
+def few_units(spark, small_root, tmp_path):
+    """A copy of the raw tables with one unit's first week, which a test may add to."""
+    root = str(tmp_path / "raw")
+    unit = read_raw(spark, small_root, SALES).agg(F.min("unit_id")).first()[0]
+    for s in FEEDS:
+        rows = spark.read.parquet(f"{small_root}/{s.raw_table}.parquet").where((F.col("unit_id") == unit) & (F.col("batch_date") <= "2025-01-08"))
+        rows.coalesce(1).write.parquet(f"{root}/{s.raw_table}.parquet")
+    return root
+
+
+def _long(spark, paths):
+    return rows_of_spark(spark.read.parquet(paths["fact_metric_daily"]))
+
+
+def test_refresh_notices_new_rows(spark, few_units, tmp_path):
+    out = str(tmp_path / "out")
+    incremental.refresh_all(spark, few_units, out)
+    raw = spark.read.parquet(f"{few_units}/raw_sales.parquet")
+    # A made-up unit that reports for the first time.
+    raw.limit(1).withColumn("unit_id", F.lit(7).cast("long")).write.mode("append").parquet(f"{few_units}/raw_sales.parquet")
+    again = _long(spark, incremental.refresh_all(spark, few_units, out))
+    assert any(row[0] == 7 for row in again)
+    assert_close(again, _long(spark, incremental.refresh_all(spark, few_units, str(tmp_path / "clean"))))
+
 
-    out = str(tmp_path / "refresh")
-    paths = incremental.refresh_all(spark, small_root, out)
-    first = rows_of_spark(spark.read.parquet(paths["fact_metric_daily"]))
-    # Rebuild everything from scratch into the same folder: identical tables.
-    incremental.refresh_all(spark, small_root, out, resume=False)
-    assert_close(rows_of_spark(spark.read.parquet(paths["fact_metric_daily"])), first)
+def test_refresh_goes_on_after_a_stop(spark, few_units, tmp_path, monkeypatch):
+    out = str(tmp_path / "out")
+    written = []
+
+    def stopping(df, path, *args, **kwargs):
+        if len(written) == len(FEEDS):
+            raise RuntimeError("stopped")
+        written.append(path)
+        write_table(df, path, *args, **kwargs)
+
+    monkeypatch.setattr(incremental, "write_table", stopping)
+    with pytest.raises(RuntimeError, match="stopped"):
+        incremental.refresh_all(spark, few_units, out)
+    monkeypatch.undo()
+    assert all("bronze" in path for path in written)
+    resumed = _long(spark, incremental.refresh_all(spark, few_units, out))
+    assert_close(resumed, _long(spark, incremental.refresh_all(spark, few_units, str(tmp_path / "clean"))))
+
+
+def test_refresh_reads_landed_files(spark, few_units, tmp_path):
+    landed = str(tmp_path / "landed")
+    for s in FEEDS:
+        landing.land_batches(read_raw(spark, few_units, s), landed, s)
+    got = _long(spark, incremental.refresh_all(spark, landed, str(tmp_path / "a"), landed=True))
+    assert_close(got, _long(spark, incremental.refresh_all(spark, few_units, str(tmp_path / "b"))))
+
+
+def test_schema_check_reads_the_stored_tables(spark, few_units, tmp_path):
+    paths = incremental.refresh_all(spark, few_units, str(tmp_path / "out"))
+    assert checks.check_schema(spark, str(tmp_path / "out")).where("not passed").isEmpty()
+    fact = spark.read.parquet(paths["fact_sales_daily"])
+    fact.drop("revenue").withColumn("orders", F.col("orders").cast("string")).write.parquet(str(tmp_path / "damaged"))
+    spark.read.parquet(str(tmp_path / "damaged")).write.mode("overwrite").parquet(paths["fact_sales_daily"])
+    failed = checks.check_schema(spark, str(tmp_path / "out")).where("not passed").collect()
+    assert {(r.table_name, r.column_name, r.actual_type) for r in failed} == {
+        ("fact_sales_daily", "revenue", None), ("fact_sales_daily", "orders", "string")}
 
 
 def test_restatement_diff_matches_sql(spark, small_root, con):
@@ -98,8 +165,6 @@ def test_analyses_read_a_refreshed_warehouse(spark, small_root, tmp_path):
     from metricmill.plans import analysis, profiles
     from metricmill.plans.layers import StoredLayers, layers_for
 
-    from .conftest import assert_close, rows_of_spark
-
     out = str(tmp_path / "warehouse")
     incremental.refresh_all(spark, small_root, out)
     assert isinstance(layers_for(spark, out), StoredLayers)
