@@ -167,8 +167,9 @@ def winsorize(long: DataFrame, sigmas: float = 5.0) -> DataFrame:
     return dev.join(mad, list(SERIES)).select("unit_id", "date", "metric_name", clipped.alias("value"))
 
 
-def forecast(long: DataFrame, horizon: int = 14, origin: date = date(2025, 1, 1), sigmas: float | None = 5.0) -> DataFrame:
-    """Linear trend times weekday factor, for ``horizon`` days after each series' last date.
+def forecast(long: DataFrame, horizon: int = 14, origin: date = date(2025, 1, 1), sigmas: float | None = 5.0,
+             after: date | None = None) -> DataFrame:
+    """Linear trend times weekday factor, for ``horizon`` days after ``after``, or else after each series' last date.
 
     forecast = (intercept + slope * x) * factor(day of week), with the factor
     from :func:`weekday_profile` (1 when unknown).  With ``sigmas`` the series
@@ -178,7 +179,7 @@ def forecast(long: DataFrame, horizon: int = 14, origin: date = date(2025, 1, 1)
     """
     basis = winsorize(long, sigmas) if sigmas else dated(long).where(F.col("value").isNotNull())
     fit = trend_fit(basis, origin)
-    stats = basis.groupBy(*SERIES).agg(F.max("date").alias("last_date"), F.avg("value").alias("mean_value"))
+    stats = basis.groupBy(*SERIES).agg((F.lit(after) if after else F.max("date")).alias("last_date"), F.avg("value").alias("mean_value"))
     days = F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step")
     future = (
         stats.join(fit, list(SERIES))
@@ -196,7 +197,25 @@ def forecast(long: DataFrame, horizon: int = 14, origin: date = date(2025, 1, 1)
     )
 
 
+def count_forecast(counts: DataFrame, after: date, horizon: int = 14) -> DataFrame:
+    """Mean daily count of each series, for ``horizon`` days after ``after``.
+
+    For series that have a row only on days when something happened.  Other
+    days count as zero, from the first day on which the unit counted anything.
+    """
+    rows = dated(counts)
+    first = rows.groupBy("unit_id").agg(F.min("date").alias("_first"))
+    mean = F.col("_sum") / (F.datediff(F.lit(after), F.col("_first")) + 1)
+    return (
+        rows.groupBy(*SERIES).agg(F.sum("value").alias("_sum")).join(first, "unit_id")
+        .select(*SERIES, mean.alias("forecast"), F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step"))
+        .select(*SERIES, F.date_add(F.lit(after), F.col("step")).alias("date"), "step", "forecast",
+                F.col("forecast").alias("trend"), F.lit(1.0).alias("weekday_factor"))
+    )
+
+
 __all__ = [
+    "count_forecast",
     "day_over_day",
     "detect_drops",
     "ewma",

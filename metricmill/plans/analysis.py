@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from ..functions.calendar import calendar_columns, month_start
 from ..operators import series
 from ..operators.reshape import metrics_wide, union_all
-from ..specs import CUSTOMERS, DAILY_FEEDS, FIXED_METRICS, MARKETING, OPS_EVENTS, SALES, WEB_TRAFFIC
-from .layers import layers_for
+from ..specs import CUSTOMERS, DAILY_FEEDS, FEEDS, FIXED_METRICS, MARKETING, OPS_EVENTS, SALES, WEB_TRAFFIC
+from .layers import CALENDAR_END, layers_for
 
 DROP_RATIO = 0.85
 BASELINE_ROWS = 9
@@ -212,8 +212,17 @@ def metric_trend_fit(spark: SparkSession, root: str, origin: date = date(2025, 1
 
 
 def metric_forecast(spark: SparkSession, root: str, horizon: int = 14) -> DataFrame:
-    """Per series, ``horizon`` days past its last date: linear trend times weekday factor."""
-    return series.forecast(_long(spark, root), horizon)
+    """Per series, the ``horizon`` days after the last day of the data.
+
+    Daily measures follow their trend times a weekday factor; event counts
+    their mean, days without events included.
+    """
+    layers = layers_for(spark, root)
+    last = union_all([layers.bronze(s).select("date") for s in FEEDS]).agg(F.max("date")).first()[0] or CALENDAR_END
+    long = layers.metric_daily()
+    is_event = F.col("metric_name").startswith(OPS_EVENTS.metric_prefix)
+    return series.forecast(long.where(~is_event), horizon, after=last).unionByName(
+        series.count_forecast(long.where(is_event), last, horizon))
 
 
 # Robust z-score: 0.6745 * (value - median) / MAD; |z| above 3.5 is an outlier.

@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 
 from metricmill.operators import series
+from metricmill.operators.reshape import category_metrics
 from metricmill.plans import analysis, checks, faults, profiles, sketches
 
 JOBS = [
@@ -92,3 +93,29 @@ def test_forecast_beats_recent_mean_on_held_out_days(spark, root):
     err = j.agg(F.sum(F.abs(F.col("forecast") - F.col("value"))).alias("f"),
                 F.sum(F.abs(F.col("recent_mean") - F.col("value"))).alias("m")).first()
     assert err.f < err.m
+
+
+def test_event_forecast_beats_recent_mean_on_held_out_days(spark, root):
+    from pyspark.sql import functions as F
+
+    from metricmill.plans.layers import Layers
+    from metricmill.specs import OPS_EVENTS
+
+    counts = category_metrics(Layers(spark, root).fact(OPS_EVENTS), OPS_EVENTS.category, OPS_EVENTS.category_value,
+                              OPS_EVENTS.metric_prefix).where("date is not null").cache()
+    cut = dt.date(2025, 10, 1)
+    keys = ["unit_id", "metric_name"]
+    train = counts.where(F.col("date") <= F.lit(cut))
+    recent = train.where(F.col("date") > F.lit(cut - dt.timedelta(days=28))).groupBy(*keys).agg(
+        (F.sum("value") / 28).alias("recent"))
+    j = (series.count_forecast(train, cut).join(recent, keys, "left")
+         .join(counts.select(*keys, "date", "value"), [*keys, "date"], "left").fillna(0.0, ["value", "recent"]))
+    err = j.agg(F.sum(F.pow(F.col("forecast") - F.col("value"), 2)).alias("f"),
+                F.sum(F.pow(F.col("recent") - F.col("value"), 2)).alias("m")).first()
+    assert err.f < err.m
+
+
+def test_forecast_starts_after_the_data(spark, small_root):
+    out = analysis.metric_forecast(spark, small_root).select("metric_name", "date").distinct().collect()
+    assert min(r["date"] for r in out) == dt.date(2026, 1, 1)
+    assert any(r["metric_name"].startswith("ops_events_") for r in out)
