@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from metricmill.llm import bpe, decontamination, exact_dedup, near_dedup, quality
 from metricmill.sources.tables import fresh_path
 
+NEAR_PERCENT = 80  # of their shingles that near copies share at least
+
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """``docs`` without the rows whose doc_id is in ``dropped``."""
@@ -37,7 +39,7 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 def dissimilar_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near-duplicates."""
-    return _without(docs, near_dedup.find_groups(docs).where("not kept"))
+    return _without(docs, near_dedup.find_groups(docs, NEAR_PERCENT).where("not kept"))
 
 
 def clean_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -27,15 +27,16 @@ from metricmill.llm.components import components
 from metricmill.sources.tables import fresh_path
 
 SHINGLE_WORDS = 5
-MIN_PERCENT = 85  # of the union that two sets share
-BANDS, ROWS = 20, 5  # a pair at 85 % is missed by all bands once in 100,000 times
+MIN_PERCENT = 85  # of the union that two sets share, unless asked otherwise
+HASHES = 100  # in a signature
+BAND_MISS = 1e-5  # chance at most that no band of a pair just similar enough agrees
 BATCH = 20  # hashes compared before the next decision
 MISS = 1e-4  # chance at most that a pruned pair was similar enough
 BLOCK_ROWS = 4_096  # signatures that one task compares with each other
 BLOCK_SHINGLES = 2_000_000  # shingles that one task compares with each other
 _WORD_CACHE = 300_000  # hashes kept in a worker
 
-_FACTORS = np.random.default_rng(7).integers(1 << 16, 1 << 31, BANDS * ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+_FACTORS = np.random.default_rng(7).integers(1 << 16, 1 << 31, HASHES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
 
 class _WordHashes(dict):
@@ -72,6 +73,11 @@ def signature(shingle_set: np.ndarray) -> np.ndarray:
     return np.min(parts, axis=0)
 
 
+def band_rows(share: float) -> int:
+    """How many hashes make a band: the most with which the bands still find pairs that share ``share``."""
+    return max((n for n in range(1, 11) if (1 - share**n) ** (HASHES // n) <= BAND_MISS), default=1)
+
+
 def least_matches(share: float, compared: int, miss: float = MISS) -> int:
     """Of ``compared`` hashes, how many must match for a pair to stay a candidate.
 
@@ -105,10 +111,10 @@ def forest(n: int, similar: Callable[[int, np.ndarray], np.ndarray]) -> list[tup
     return links
 
 
-def _by_signature(signatures: np.ndarray) -> Callable[[int, np.ndarray], np.ndarray]:
+def _by_signature(signatures: np.ndarray, min_percent: int) -> Callable[[int, np.ndarray], np.ndarray]:
     # Signatures are compared by one byte of each hash, which also matches by chance once in 256 times.
-    share = MIN_PERCENT / 100 + (1 - MIN_PERCENT / 100) / 256
-    steps = [(k, least_matches(share, k)) for k in range(BATCH, BANDS * ROWS + 1, BATCH)]
+    share = min_percent / 100 + (1 - min_percent / 100) / 256
+    steps = [(k, least_matches(share, k)) for k in range(BATCH, HASHES + 1, BATCH)]
 
     def similar(i: int, others: np.ndarray) -> np.ndarray:
         alive, matches = np.arange(len(others)), np.zeros(len(others), np.int64)
@@ -124,7 +130,7 @@ def _by_signature(signatures: np.ndarray) -> Callable[[int, np.ndarray], np.ndar
     return similar
 
 
-def _by_sets(sets: list[np.ndarray]) -> Callable[[int, np.ndarray], np.ndarray]:
+def _by_sets(sets: list[np.ndarray], min_percent: int) -> Callable[[int, np.ndarray], np.ndarray]:
     sizes = np.array([len(s) for s in sets])
     starts = np.cumsum(sizes) - sizes
     values, items = np.unique(np.concatenate(sets), return_inverse=True)
@@ -142,12 +148,12 @@ def _by_sets(sets: list[np.ndarray]) -> Callable[[int, np.ndarray], np.ndarray]:
         shared = np.add.reduceat(marked[kept["items"]], kept["starts"], dtype=np.int64)
         marked[own] = False
         shared = shared[np.searchsorted(known, others)]
-        return 100 * shared >= MIN_PERCENT * (sizes[i] + sizes[others] - shared)
+        return 100 * shared >= min_percent * (sizes[i] + sizes[others] - shared)
 
     return similar
 
 
-def _links(rows: DataFrame, kind: str) -> DataFrame:
+def _links(rows: DataFrame, kind: str, min_percent: int) -> DataFrame:
     """Links among the rows of each group; columns: group, id and value, sorted by group."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,9 +163,9 @@ def _links(rows: DataFrame, kind: str) -> DataFrame:
             if len(ids) < 2:
                 return []
             if kind == "signature":
-                similar = _by_signature(np.frombuffer(b"".join(values), np.uint8).reshape(len(ids), -1))
+                similar = _by_signature(np.frombuffer(b"".join(values), np.uint8).reshape(len(ids), -1), min_percent)
             else:
-                similar = _by_sets([shingles(v) for v in values])
+                similar = _by_sets([shingles(v) for v in values], min_percent)
             return [(ids[a], ids[b]) for a, b in forest(len(ids), similar)]
 
         def batch(links: list[tuple[int, int]]) -> pa.RecordBatch:
@@ -191,7 +197,7 @@ def _in_blocks(rows: DataFrame, group: str, blocks: Column) -> DataFrame:
     return dealt.repartition("group").sortWithinPartitions("group", "id")
 
 
-def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _described(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sizes, keys, signatures, bands = [], [], [], []
         for text in batch.column(1):
@@ -201,7 +207,7 @@ def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if len(found):
                 least = signature(found)
                 signatures.append(least.astype(np.uint8).tobytes())
-                rows = least.reshape(BANDS, ROWS)
+                rows = least[: HASHES // width * width].reshape(-1, width)
                 bands.append([xxhash.xxh3_64_intdigest(r.tobytes(), seed=i) - (1 << 63) for i, r in enumerate(rows)])
             else:
                 signatures.append(None)
@@ -218,17 +224,18 @@ def _written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def find_groups(docs: DataFrame) -> DataFrame:
+def find_groups(docs: DataFrame, min_percent: int = MIN_PERCENT) -> DataFrame:
     """doc_id, n_shingles, component_id and kept for every row of ``docs``.
 
-    Documents are linked if their shingle sets share at least 85 % of their
-    union; a component is what links connect, named by its smallest doc_id,
+    Documents are linked if their shingle sets share at least ``min_percent``
+    of their union; a component is what links connect, named by its smallest doc_id,
     whose document is kept.  A null text, or one without words, has an empty
     set and is linked with nothing.  Rows that repeat a doc_id count as one
     document.
     """
+    width = band_rows(min_percent / 100)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
-    rows = texts.mapInArrow(_described, "doc_id long, n_shingles long, set_key binary, signature binary, bands array<long>")
+    rows = texts.mapInArrow(lambda batches: _described(batches, width), "doc_id long, n_shingles long, set_key binary, signature binary, bands array<long>")
     rows = _written(rows, "signatures")
 
     # Documents with the same set need only one of them to be compared.
@@ -240,13 +247,13 @@ def find_groups(docs: DataFrame) -> DataFrame:
     spots = sets.select("id", F.explode("bands").alias("band"))
     shared = spots.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     members = spots.join(shared, "band").join(sets.select("id", F.col("signature").alias("value")), "id")
-    likely = _links(_in_blocks(members, "band", F.ceil(F.col("n") / BLOCK_ROWS)), "signature").distinct()
+    likely = _links(_in_blocks(members, "band", F.ceil(F.col("n") / BLOCK_ROWS)), "signature", min_percent).distinct()
     groups = _written(components(_written(likely, "likely-links")), "likely-groups")
 
     # Groups are far smaller than the corpus; only their texts are read again.
     sizes = groups.join(rows.select(F.col("doc_id").alias("id"), "n_shingles"), "id").groupBy("component").agg(F.sum("n_shingles").alias("n"))
     candidates = texts.select(F.col("doc_id").alias("id"), F.col("text").alias("value")).join(groups, "id").join(sizes, "component")
-    sure = _links(_in_blocks(candidates, "component", F.ceil(F.col("n") / BLOCK_SHINGLES)), "sets")
+    sure = _links(_in_blocks(candidates, "component", F.ceil(F.col("n") / BLOCK_SHINGLES)), "sets", min_percent)
     found = components(_written(sure, "links"))
 
     named = sets.select("set_key", "id").join(found, "id", "left").select("set_key", F.coalesce("component", "id").alias("component"))
