@@ -22,6 +22,13 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     return docs.join(dropped.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
 
 
+def _without_texts(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """``docs`` without the rows whose doc_id, null or not, and text_key are together in ``dropped``."""
+    dropped = dropped.select("doc_id", "text_key").distinct()
+    same = docs["doc_id"].cast("long").eqNullSafe(dropped["doc_id"]) & (docs["text_key"] == dropped["text_key"])
+    return docs.join(dropped, same, "left_anti")
+
+
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
     model = quality.train(docs, spark.read.parquet(f"{folder}/labels.parquet"))
@@ -31,10 +38,13 @@ def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each text, white space aside."""
     found = exact_dedup.find_copies(docs)
-    out = _without(docs, found.where("not kept"))
-    # Rows that repeat the id of the one that stays can't be told apart by it.
-    repeated = found.where("kept and doc_id is not null").groupBy("doc_id").count().where("count > 1")
-    return out if repeated.isEmpty() else out.dropDuplicates(["doc_id"])
+    keyed = docs.withColumn("text_key", F.sha2(exact_dedup.normalised(F.col("text")), 256))
+    out = _without_texts(keyed, found.where("not kept").withColumnRenamed("text_sha256", "text_key"))
+    # Rows that repeat both the id and the text of the one that stays are told apart by nothing; the longest text stays.
+    if not found.where("kept").groupBy("doc_id", "text_sha256").count().where("count > 1").isEmpty():
+        longest = F.max_by(F.struct(*docs.columns), F.struct(F.length("text"), "text"))
+        out = out.groupBy(F.col("doc_id").alias("id"), "text_key").agg(longest.alias("row")).select("row.*")
+    return out.select(*docs.columns)
 
 
 def dissimilar_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

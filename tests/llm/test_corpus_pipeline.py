@@ -16,3 +16,13 @@ def test_near_copies_from_four_fifths_up(spark):
     # Of 100 shingles in either text, 90 are shared: 82 % of the union.  The third shares 78 % with the first.
     docs = spark.createDataFrame([(1, numbered(0, 104)), (2, numbered(10, 114)), (3, numbered(-12, 92))], SCHEMA)
     assert sorted(r["doc_id"] for r in corpus_pipeline.dissimilar_documents(spark, docs, "").collect()) == [1, 3]
+
+
+def kept(df) -> list[tuple]:
+    return sorted(((r["doc_id"], r["text"]) for r in df.collect()), key=repr)
+
+
+def test_exact_copies_without_or_with_shared_ids(spark):
+    rows = [(None, "a b"), (None, "c"), (None, "c"), (None, "twice"), (1, "twice"), (5, "x y"), (5, "xy"), (5, "other"), (6, "other"), (6, "own")]
+    out = corpus_pipeline.distinct_documents(spark, spark.createDataFrame(rows, SCHEMA), "")
+    assert kept(out) == sorted([(None, "a b"), (None, "c"), (1, "twice"), (5, "x y"), (5, "other"), (6, "own")], key=repr)
