@@ -3,7 +3,8 @@
 ``run(spark, folder)`` reads ``documents``, ``labels`` and ``benchmark`` from a
 folder and applies the stages in order.  Each works on what the one before
 kept, written to the shared work folder, so a lost executor repeats one stage
-at most.  Rows are dropped by doc_id, so those without one stay.
+at most.  What becomes of a row depends on its own text: a doc_id may be null or
+stand for several texts.  Of copies, one with a doc_id stays before one without.
 """
 
 from __future__ import annotations
@@ -18,11 +19,6 @@ NEAR_PERCENT = 80  # of their shingles that near copies share at least
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose doc_id is in ``dropped``."""
-    return docs.join(dropped.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
-
-
-def _without_texts(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """``docs`` without the rows whose doc_id, null or not, and text_key are together in ``dropped``."""
     dropped = dropped.select("doc_id", "text_key").distinct()
     same = docs["doc_id"].cast("long").eqNullSafe(dropped["doc_id"]) & (docs["text_key"] == dropped["text_key"])
@@ -32,14 +28,15 @@ def _without_texts(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
     model = quality.train(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    return _without(docs, quality.classify(docs, model).where("not kept"))
+    rows = docs.withColumn("row", F.struct(*docs.columns))
+    return quality.classify(rows, model, also=("row",)).where("kept").select("row.*")
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each text, white space aside."""
     found = exact_dedup.find_copies(docs)
     keyed = docs.withColumn("text_key", F.sha2(exact_dedup.normalised(F.col("text")), 256))
-    out = _without_texts(keyed, found.where("not kept").withColumnRenamed("text_sha256", "text_key"))
+    out = _without(keyed, found.where("not kept").withColumnRenamed("text_sha256", "text_key"))
     # Rows that repeat both the id and the text of the one that stays are told apart by nothing; the longest text stays.
     if not found.where("kept").groupBy("doc_id", "text_sha256").count().where("count > 1").isEmpty():
         longest = F.max_by(F.struct(*docs.columns), F.struct(F.length("text"), "text"))
@@ -49,12 +46,15 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 def dissimilar_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near-duplicates."""
-    return _without(docs, near_dedup.find_groups(docs, NEAR_PERCENT).where("not kept"))
+    keyed = docs.withColumn("text_key", near_dedup.text_key(F.col("text")))
+    return _without(keyed, near_dedup.find_groups(docs, NEAR_PERCENT).where("not kept")).select(*docs.columns)
 
 
 def clean_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without benchmark items."""
-    return _without(docs, decontamination.find_contaminated(docs, spark.read.parquet(f"{folder}/benchmark.parquet")))
+    keyed = docs.withColumn("text_key", near_dedup.text_key(F.col("text")))
+    found = decontamination.find_contaminated(keyed, spark.read.parquet(f"{folder}/benchmark.parquet"), also=("text_key",))
+    return _without(keyed, found).select(*docs.columns)
 
 
 def encoded_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

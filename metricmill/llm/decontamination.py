@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 ITEM_WORDS = 64  # longer items are indexed in parts
 PASSAGE_WORDS = 2 * ITEM_WORDS  # passages overlap by half, so every part lies whole in one of them
@@ -167,17 +168,20 @@ def overlap(part: list[bytes], text: bytes) -> float:
     return sum(s in text for s in shingles) / len(shingles)
 
 
-def find_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+def find_contaminated(docs: DataFrame, benchmark: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
     """doc_id, item_id, score, question_share and answer_share for every benchmark item in a text of ``docs``.
 
     Clean documents have no row.  Null texts match nothing, nor do items of
     fewer than two words.  Repeated rows are reported each.  A benchmark too
-    large for one index is searched in several, one after the other.
+    large for one index is searched in several, one after the other.  The columns
+    of ``docs`` named in ``also`` follow.
     """
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").where("text is not null").distinct()
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     slices = -(-size // INDEX_BYTES) or 1
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"), *also)
+    schema = StructType.fromDDL("doc_id long, item_id long, score double, question_share double, answer_share double")
+    schema = StructType(schema.fields + [docs.schema[c] for c in also])
     found = None
     for n in range(slices):
         part = items.where(F.pmod(F.xxhash64("text"), F.lit(slices)) == n).orderBy("item_id", "text")
@@ -185,12 +189,13 @@ def find_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
         def run(batches: Iterator[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                hits = [(i.as_py(), *m) for i, t in zip(*batch.columns) if t.is_valid for m in index.value.matches(t.as_py())]
-                names = ("doc_id", "item_id", "score", "question_share", "answer_share")
-                kinds = (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.float64())
-                columns = zip(*hits) if hits else [()] * 5
-                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names)
-
-        part = rows.mapInArrow(run, "doc_id long, item_id long, score double, question_share double, answer_share double")
+                hits = [(n, *m) for n, t in enumerate(batch.column(1)) if t.is_valid for m in index.value.matches(t.as_py())]
+                at, *columns = zip(*hits) if hits else [()] * 5
+                own = batch.take(pa.array(at, pa.int64()))
+                kinds = (pa.int64(), pa.float64(), pa.float64(), pa.float64())
+                found = [pa.array(c, k) for c, k in zip(columns, kinds)]
+                yield pa.RecordBatch.from_arrays([own.column(0), *found, *own.columns[2:]], schema.names)
+
+        part = rows.mapInArrow(run, schema)
         found = part if found is None else found.unionByName(part)
     return found

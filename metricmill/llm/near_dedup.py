@@ -52,6 +52,11 @@ class _WordHashes(dict):
 _hashes = _WordHashes()
 
 
+def text_key(text: Column) -> Column:
+    """A digest that tells texts apart; null counts as empty."""
+    return F.unhex(F.sha2(F.coalesce(text.cast("binary"), F.lit(b"")), 256))
+
+
 def shingles(text: bytes | None) -> np.ndarray:
     """The sorted distinct shingle hashes of a UTF-8 text; with fewer than five words, one for all of them."""
     words = (text or b"").lower().split()  # of bytes, both treat ASCII only
@@ -178,6 +183,8 @@ def _links(rows: DataFrame, kind: str, min_percent: int) -> DataFrame:
                 if k != key:
                     links += finish()
                     key, ids, values = k, [], []
+                elif i == ids[-1]:  # a repeated row
+                    continue
                 ids.append(i)
                 values.append(v)
             yield batch(links)
@@ -213,8 +220,8 @@ def _described(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Rec
                 signatures.append(None)
                 bands.append(None)
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), pa.array(signatures, pa.binary()), pa.array(bands, pa.list_(pa.int64()))],
-            ["doc_id", "n_shingles", "set_key", "signature", "bands"],
+            [batch.column(0), batch.column(2), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), pa.array(signatures, pa.binary()), pa.array(bands, pa.list_(pa.int64()))],
+            ["doc_id", "text_key", "n_shingles", "set_key", "signature", "bands"],
         )
 
 
@@ -225,24 +232,25 @@ def _written(df: DataFrame, name: str) -> DataFrame:
 
 
 def find_groups(docs: DataFrame, min_percent: int = MIN_PERCENT) -> DataFrame:
-    """doc_id, n_shingles, component_id and kept for every row of ``docs``.
+    """doc_id, n_shingles, component_id, kept and text_key for every row of ``docs``.
 
     Documents are linked if their shingle sets share at least ``min_percent``
     of their union; a component is what links connect, named by its smallest doc_id,
     whose document is kept.  A null text, or one without words, has an empty
-    set and is linked with nothing.  Rows that repeat a doc_id count as one
-    document.
+    set and is linked with nothing.  Documents are told apart by doc_id and text,
+    so a doc_id may be null, which comes last, or stand for several texts.
     """
     width = band_rows(min_percent / 100)
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
-    rows = texts.mapInArrow(lambda batches: _described(batches, width), "doc_id long, n_shingles long, set_key binary, signature binary, bands array<long>")
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"), text_key(F.col("text")).alias("text_key"))
+    rows = texts.mapInArrow(lambda batches: _described(batches, width), "doc_id long, text_key binary, n_shingles long, set_key binary, signature binary, bands array<long>")
     rows = _written(rows, "signatures")
 
     # Documents with the same set need only one of them to be compared.
-    sets = rows.where("set_key is not null and doc_id is not null").groupBy("set_key").agg(
-        F.min("doc_id").alias("id"), F.first("signature").alias("signature"), F.first("bands").alias("bands")
+    document = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")
+    sets = rows.where("set_key is not null").groupBy("set_key").agg(
+        F.min(document).alias("first"), *(F.first(c).alias(c) for c in ("n_shingles", "signature", "bands"))
     )
-    sets = _written(sets, "shingle-sets")
+    sets = _written(sets.withColumn("id", F.monotonically_increasing_id()), "shingle-sets")
 
     spots = sets.select("id", F.explode("bands").alias("band"))
     shared = spots.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
@@ -251,12 +259,17 @@ def find_groups(docs: DataFrame, min_percent: int = MIN_PERCENT) -> DataFrame:
     groups = _written(components(_written(likely, "likely-links")), "likely-groups")
 
     # Groups are far smaller than the corpus; only their texts are read again.
-    sizes = groups.join(rows.select(F.col("doc_id").alias("id"), "n_shingles"), "id").groupBy("component").agg(F.sum("n_shingles").alias("n"))
-    candidates = texts.select(F.col("doc_id").alias("id"), F.col("text").alias("value")).join(groups, "id").join(sizes, "component")
+    members = groups.join(sets.select("id", "first", "n_shingles"), "id")
+    sizes = members.groupBy("component").agg(F.sum("n_shingles").alias("n"))
+    members = members.join(sizes, "component").select("id", "component", "n", "first")
+    same = (F.col("text_key") == F.col("first.text_key")) & F.col("doc_id").eqNullSafe(F.col("first.doc_id"))
+    candidates = texts.join(members, same).select("id", F.col("text").alias("value"), "component", "n")
     sure = _links(_in_blocks(candidates, "component", F.ceil(F.col("n") / BLOCK_SHINGLES)), "sets", min_percent)
     found = components(_written(sure, "links"))
 
-    named = sets.select("set_key", "id").join(found, "id", "left").select("set_key", F.coalesce("component", "id").alias("component"))
-    out = rows.select("doc_id", "n_shingles", "set_key").join(named, "set_key", "left")
-    component = F.coalesce("component", "doc_id")
-    return out.select("doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"))
+    least = found.join(sets.select("id", "first"), "id").groupBy("component").agg(F.min("first").alias("least"))
+    linked = found.join(least, "component").select("id", "least")
+    named = sets.select("set_key", "id", "first").join(linked, "id", "left").select("set_key", F.coalesce("least", "first").alias("least"))
+    out = rows.select("doc_id", "text_key", "n_shingles", "set_key").join(named, "set_key", "left")
+    kept = F.col("least").isNull() | (F.col("doc_id").eqNullSafe(F.col("least.doc_id")) & (F.col("text_key") == F.col("least.text_key")))
+    return out.select("doc_id", "n_shingles", F.coalesce("least.doc_id", "doc_id").alias("component_id"), kept.alias("kept"), "text_key")

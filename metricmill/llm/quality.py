@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from metricmill.llm.decontamination import words
 from metricmill.llm.license_scan import words as words_of
@@ -129,12 +130,12 @@ def co_train(labelled: tuple[np.ndarray, np.ndarray], good: np.ndarray, unlabell
 _COLUMNS = ("doc_id", "text", "source_slot", "lang_slot", "n_chars")
 
 
-def _views(docs: DataFrame) -> DataFrame:
-    """The columns that the views are made from; source, lang and n_chars may be missing."""
+def _views(docs: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
+    """The columns that the views are made from, and those in ``also``; source, lang and n_chars may be missing."""
     slot = lambda c: F.pmod(F.xxhash64(F.col(c) if c in docs.columns else F.lit("")), F.lit(SLOTS)).cast("int")
     chars = F.col("n_chars").cast("long") if "n_chars" in docs.columns else F.length("text").cast("long")
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"),
-                       slot("source").alias("source_slot"), slot("lang").alias("lang_slot"), chars.alias("n_chars"))
+                       slot("source").alias("source_slot"), slot("lang").alias("lang_slot"), chars.alias("n_chars"), *also)
 
 
 def _sampled(rows: DataFrame, n: int) -> DataFrame:
@@ -188,16 +189,18 @@ def train(docs: DataFrame, labels: DataFrame) -> Classifier | None:
     return co_train(both(with_label), good, both(without), abusive)
 
 
-def classify(docs: DataFrame, model: Classifier | None) -> DataFrame:
+def classify(docs: DataFrame, model: Classifier | None, also: tuple[str, ...] = ()) -> DataFrame:
     """doc_id, score (0 to 1) and kept for every whole text of ``docs``; without a model all are kept, with score 1.
 
-    A null text counts as empty.  Repeated rows get a result each.
+    A null text counts as empty.  Repeated rows get a result each.  The columns
+    of ``docs`` named in ``also`` follow.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             score = model.score(*_features(batch, model.abusive)) if model and batch.num_rows else np.ones(batch.num_rows)
             kept = score >= (model.threshold if model else 0)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(score), pa.array(kept)], ["doc_id", "score", "kept"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(score), pa.array(kept), *batch.columns[5:]], ["doc_id", "score", "kept", *also])
 
-    return _views(docs).mapInArrow(run, "doc_id long, score double, kept boolean")
+    schema = StructType.fromDDL("doc_id long, score double, kept boolean")
+    return _views(docs, also).mapInArrow(run, StructType(schema.fields + [docs.schema[c] for c in also]))

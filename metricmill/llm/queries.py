@@ -72,7 +72,7 @@ def token_round_trip(spark: SparkSession, root: str) -> DataFrame:
 
 def near_copies(spark: SparkSession, root: str) -> DataFrame:
     """The group of near-duplicates that each document belongs to."""
-    return near_dedup.find_groups(_table(spark, root, "documents"))
+    return near_dedup.find_groups(_table(spark, root, "documents")).drop("text_key")
 
 
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
