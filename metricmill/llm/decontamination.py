@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 ITEM_WORDS = 64  # longer items are indexed in parts
 PASSAGE_WORDS = 2 * ITEM_WORDS  # passages overlap by half, so every part lies whole in one of them
 THRESHOLD = 0.6  # of the score that a part of an item gives itself
-OVERLAP = 0.8  # of the five-word shingles of question and answer each
+OVERLAP = 0.8  # of question and answer each, by five-word shingles or by words in order
 SHINGLE_WORDS = 5
 INDEX_BYTES = 16 << 20  # benchmark text that one index, held by every task, may cover
 BLOCK = 32  # postings that share an upper bound
@@ -156,8 +156,9 @@ class ItemIndex:
         whole, out = b" %b " % b" ".join(split), []
         for item, score in sorted(best.items()):
             item_id, question, answer = self.items[item]
-            shares = overlap(question, whole), overlap(answer, whole)
-            if min(shares) >= OVERLAP:
+            shares = tuple(s if (s := overlap(p, whole)) >= OVERLAP else max(s, likeness(p, split)) for p in (question, answer))
+            # In a part of few words one changed word is more than that; the item as a whole then shows that it's the only one.
+            if min(shares) >= OVERLAP or min(shares) > 0 and (1 - likeness(question + answer, split)) * len(question + answer) < 1.5:
                 out.append((item_id, min(score, 1.0), *shares))
         return out
 
@@ -168,6 +169,30 @@ def overlap(part: list[bytes], text: bytes) -> float:
     return sum(s in text for s in shingles) / len(shingles)
 
 
+def likeness(part: list[bytes], text: list[bytes]) -> float:
+    """The share of the part's words left unedited where ``text`` comes closest to it.
+
+    Myers' bit-parallel search: bit i of ``more`` and ``less`` tells whether the
+    edit distance of the first i + 1 words is one above or below that of i.
+    """
+    places: dict[bytes, int] = {}
+    for i, word in enumerate(part):
+        places[word] = places.get(word, 0) | 1 << i
+    full, last = (1 << len(part)) - 1, 1 << len(part) - 1
+    more, less, edits = full, 0, len(part)
+    least = edits
+    for word in text:
+        same = places.get(word, 0)
+        down = same | less
+        across = (((same & more) + more) ^ more) | same
+        up, fall = less | full & ~(across | more), more & across
+        edits += bool(up & last) - bool(fall & last)
+        least = min(least, edits)
+        up, fall = up << 1 & full, fall << 1 & full
+        more, less = fall | full & ~(down | up), up & down
+    return 1 - least / len(part)
+
+
 def find_contaminated(docs: DataFrame, benchmark: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
     """doc_id, item_id, score, question_share and answer_share for every benchmark item in a text of ``docs``.
 

@@ -164,6 +164,18 @@ def test_benchmark_items(spark):
     assert sorted((r["doc_id"], r["item_id"]) for r in got.collect()) == [(1, 3), (4, 42)]
 
 
+def test_benchmark_items_with_a_changed_word():
+    rng = random.Random(9)
+    items = [(i, prose(rng, 12) + ". " + prose(rng, n) + ".") for i, n in enumerate((2, 4, 6, 9, 20))]
+    index = decontamination.ItemIndex(items)
+    for item_id, question, answer in index.items:
+        whole = question + answer
+        for place in (6, len(question) + len(answer) // 2):
+            changed = b" ".join([*whole[:place], b"changed", *whole[place + 1 :]])
+            assert [m[0] for m in index.matches(b"before " + changed + b" after")] == [item_id]
+        assert index.matches(b" ".join(question)) == []
+
+
 def test_held_out_accuracy(spark, small_root):
     docs = spark.read.parquet(small_root.replace("sf0.001", "sf0.01") + "/documents.parquet")
     found = language_id.predict(docs.where("doc_id % 3 = 1"), language_id.learn(docs.where("doc_id % 3 != 1"))).join(docs, "doc_id").collect()
