@@ -14,6 +14,7 @@ import re
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 from itertools import pairwise, repeat
 
 import numpy as np
@@ -22,6 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from metricmill.sources.tables import fresh_path
+
 ITEM_WORDS = 64  # longer items are indexed in parts
 PASSAGE_WORDS = 2 * ITEM_WORDS  # passages overlap by half, so every part lies whole in one of them
 THRESHOLD = 0.6  # of the score that a part of an item gives itself
@@ -50,6 +53,21 @@ def question_and_answer(text: str) -> tuple[list[bytes], list[bytes]]:
     return whole[: len(whole) // 2], whole[len(whole) // 2 :]
 
 
+def parts_of(whole: list[bytes]) -> list[list[bytes]]:
+    """The words of an item in parts of nearly equal length, without those of a single word."""
+    size = -(-len(whole) // -(-len(whole) // ITEM_WORDS)) if whole else 1
+    return [p for i in range(0, len(whole), size) if len(p := whole[i : i + size]) > 1]
+
+
+@dataclass
+class Frequencies:
+    """How many parts of a benchmark there are, their mean number of pairs, and how many parts have each pair."""
+
+    parts: int
+    mean: float
+    found_in: dict[tuple[bytes, bytes], int]
+
+
 class Postings:
     """The parts that have a term, with their scores and an upper bound for each block of them."""
 
@@ -63,7 +81,8 @@ class Postings:
 class ItemIndex:
     """Inverted index over benchmark items; scores are shares of what a part scores against itself."""
 
-    def __init__(self, items: list[tuple[int, str]]):
+    def __init__(self, items: list[tuple[int, str]], known: Frequencies | None = None):
+        """``known`` describes the whole benchmark if ``items`` are only some of it."""
         self.items = []
         parts: list[tuple[int, list[bytes]]] = []
         for item_id, text in items:
@@ -71,18 +90,17 @@ class ItemIndex:
             whole = question + answer
             if len(whole) < 2:
                 continue
-            n = -(-len(whole) // ITEM_WORDS)
-            size = -(-len(whole) // n)
-            parts += [(len(self.items), p) for i in range(0, len(whole), size) if len(p := whole[i : i + size]) > 1]
+            parts += [(len(self.items), p) for p in parts_of(whole)]
             self.items.append((item_id, question, answer))
         self.item_of = [i for i, _ in parts]
         pairs = [Counter(pairwise(p)) for _, p in parts]
-        found_in = Counter(t for p in pairs for t in p)
-        mean = sum(p.total() for p in pairs) / max(len(pairs), 1)
+        if known is None:
+            known = Frequencies(len(pairs), sum(p.total() for p in pairs) / max(len(pairs), 1), Counter(t for p in pairs for t in p))
+        found_in = known.found_in
         entries: dict[tuple[bytes, bytes], list[tuple[int, float]]] = {}
         for n, part in enumerate(pairs):
-            length = K1 * (1 - B + B * part.total() / mean)
-            score = {t: math.log(1 + (len(pairs) - found_in[t] + 0.5) / (found_in[t] + 0.5)) * k * (K1 + 1) / (k + length) for t, k in part.items()}
+            length = K1 * (1 - B + B * part.total() / known.mean)
+            score = {t: math.log(1 + (known.parts - found_in[t] + 0.5) / (found_in[t] + 0.5)) * k * (K1 + 1) / (k + length) for t, k in part.items()}
             own = sum(score.values())
             for t, s in score.items():
                 entries.setdefault(t, []).append((n, s / own))
@@ -193,6 +211,29 @@ def likeness(part: list[bytes], text: list[bytes]) -> float:
     return 1 - least / len(part)
 
 
+def _counted(items: DataFrame) -> DataFrame:
+    """For each pair of words in ``items``, the number of parts that have it and the slices where it occurs.
+
+    The row without a pair has the number of all parts and of all their pairs.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for n, text in zip(*(c.to_pylist() for c in batch.columns)):
+                question, answer = question_and_answer(text)
+                rows = []
+                for part in parts_of(question + answer):
+                    rows += [(None, len(part) - 1), *((b" ".join(t), 1) for t in set(pairwise(part)))]
+                columns = [pa.array([n] * len(rows), pa.int64()), pa.array([t for t, _ in rows], pa.binary()), pa.array([k for _, k in rows], pa.int64())]
+                yield pa.RecordBatch.from_arrays(columns, ["slice", "pair", "pairs"])
+
+    rows = items.select("slice", "text").mapInArrow(run, "slice long, pair binary, pairs long")
+    counts = rows.groupBy("pair").agg(F.count("*").alias("parts"), F.sum("pairs").alias("pairs"), F.collect_set("slice").alias("slices"))
+    path = fresh_path(items.sparkSession, "benchmark-pairs")
+    counts.write.parquet(path)
+    return items.sparkSession.read.schema(counts.schema).parquet(path)
+
+
 def find_contaminated(docs: DataFrame, benchmark: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
     """doc_id, item_id, score, question_share and answer_share for every benchmark item in a text of ``docs``.
 
@@ -207,10 +248,17 @@ def find_contaminated(docs: DataFrame, benchmark: DataFrame, also: tuple[str, ..
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"), *also)
     schema = StructType.fromDDL("doc_id long, item_id long, score double, question_share double, answer_share double")
     schema = StructType(schema.fields + [docs.schema[c] for c in also])
+    items = items.withColumn("slice", F.pmod(F.xxhash64("text"), F.lit(slices)).cast("long"))
+    counts = _counted(items) if slices > 1 else None
+    total = counts.where("pair is null").first() if slices > 1 else None
     found = None
     for n in range(slices):
-        part = items.where(F.pmod(F.xxhash64("text"), F.lit(slices)) == n).orderBy("item_id", "text")
-        index = docs.sparkSession.sparkContext.broadcast(ItemIndex([tuple(r) for r in part.collect()]))
+        part = items.where(F.col("slice") == n).select("item_id", "text").orderBy("item_id", "text")
+        known = None
+        if total:
+            own = counts.where(F.col("pair").isNotNull() & F.array_contains("slices", F.lit(n).cast("long"))).select("pair", "parts")
+            known = Frequencies(total["parts"], total["pairs"] / total["parts"], {tuple(bytes(p).split(b" ")): k for p, k in own.toLocalIterator()})
+        index = docs.sparkSession.sparkContext.broadcast(ItemIndex([tuple(r) for r in part.collect()], known))
 
         def run(batches: Iterator[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
             for batch in batches:

@@ -176,6 +176,17 @@ def test_benchmark_items_with_a_changed_word():
         assert index.matches(b" ".join(question)) == []
 
 
+def test_scores_do_not_depend_on_slices(spark, monkeypatch):
+    rng = random.Random(10)
+    items = [(i, prose(rng, 20 + i) + ". " + prose(rng, 8) + ".") for i in range(30)]
+    texts = [(i, t.replace(t.split()[4], "changed", 1)) for i, t in items]
+    docs, benchmark = spark.createDataFrame(texts, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    found = lambda: {(r["doc_id"], r["item_id"]): round(r["score"], 9) for r in decontamination.find_contaminated(docs, benchmark).collect()}
+    whole = found()
+    monkeypatch.setattr(decontamination, "INDEX_BYTES", 2_000)
+    assert len(whole) == 30 and found() == whole
+
+
 def test_held_out_accuracy(spark, small_root):
     docs = spark.read.parquet(small_root.replace("sf0.001", "sf0.01") + "/documents.parquet")
     found = language_id.predict(docs.where("doc_id % 3 = 1"), language_id.learn(docs.where("doc_id % 3 != 1"))).join(docs, "doc_id").collect()
