@@ -5,7 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metricmill.llm import bpe, decontamination, exact_dedup, language_id, license_scan, near_dedup, quality, sharding, token_files, warc
+from metricmill.llm import (
+    bpe,
+    decontamination,
+    exact_dedup,
+    language_id,
+    language_model,
+    license_scan,
+    near_dedup,
+    phrases,
+    quality,
+    sharding,
+    token_files,
+    warc,
+)
 from metricmill.sources.tables import checkpointed, fresh_path
 
 
@@ -84,3 +97,14 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """A quality score for each document, learned from the labelled ones, and whether it is kept."""
     docs = _table(spark, root, "documents")
     return quality.classify(docs, quality.train(docs, _table(spark, root, "labels")))
+
+
+def text_probabilities(spark: SparkSession, root: str) -> DataFrame:
+    """The log-probability of each document, from a language model of six sevenths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    return language_model.score_documents(_table(spark, root, "documents"), held_out)
+
+
+def word_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return phrases.collocations(_table(spark, root, "documents"))
