@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from metricmill.llm.ngrams import byte_kinds, in_buckets, join_keys, power_of_two, split_words
+from metricmill.llm.ngrams import byte_kinds, in_buckets, join_keys, pack_counts, pack_keys, power_of_two, split_words, unpack_counts, unpack_keys
 from metricmill.sources.tables import fresh_path
 
 ORDER = 2  # words in the longest n-grams
@@ -86,8 +86,7 @@ def _send(buckets: int, order: int):
             keys, counts = np.unique(grams.of[m][valid], return_counts=True)
             unseen, minus = np.unique(grams.of[m][valid & held_out], return_counts=True)
             counts[np.searchsorted(keys, unseen)] -= minus
-            counts = counts.astype(np.uint32)
-            out += [(block, m, b, keys[part].tobytes(), counts[part].tobytes()) for b, part in in_buckets(keys, buckets)]
+            out += [(block, m, b, pack_keys(keys[part]), pack_counts(counts[part])) for b, part in in_buckets(keys, buckets)]
         columns = list(zip(*out))
         types = [pa.int32(), pa.int32(), pa.int32(), pa.binary(), pa.binary()]
         return pa.table([pa.array(c, t) for c, t in zip(columns, types)], names=["block", "size", "bucket", "keys", "counts"])
@@ -97,15 +96,15 @@ def _send(buckets: int, order: int):
 
 def _add_up(table: pa.Table) -> pa.Table:
     """Per range of keys: the total of each n-gram, sent to every block in the order of its keys."""
-    keys = [np.frombuffer(k, np.uint64) for k in table["keys"].to_pylist()]
-    counts = np.concatenate([np.frombuffer(c, np.uint32) for c in table["counts"].to_pylist()])
+    keys = [unpack_keys(k) for k in table["keys"].to_pylist()]
+    counts = np.concatenate([unpack_counts(c) for c in table["counts"].to_pylist()])
     distinct, which = np.unique(np.concatenate(keys), return_inverse=True)
     totals = np.bincount(which, counts, len(distinct)).astype(np.int64)
     answers = np.split(totals[which], np.cumsum([len(k) for k in keys])[:-1])
     first = np.arange(len(keys)) == 0
     return pa.table({
         "block": table["block"], "size": table["size"], "bucket": table["bucket"],
-        "counts": pa.array([a.tobytes() for a in answers], pa.binary()),
+        "counts": pa.array([pack_counts(a) for a in answers], pa.binary()),
         "tokens": np.where(first, totals.sum(), 0), "known": np.where(first, (totals > 0).sum(), 0),
     })
 
@@ -200,7 +199,7 @@ def _score(order: int, prior: float, tokens: int, known: int, texts: int):
         totals = totals.sort_by([("size", "ascending"), ("bucket", "ascending")])
         parts: list[list[np.ndarray]] = [[np.zeros(0, np.int64)] for _ in range(order)]
         for size, counts in zip(totals["size"].to_pylist(), totals["counts"].to_pylist()):
-            parts[size].append(np.frombuffer(counts, np.int64))
+            parts[size].append(unpack_counts(counts))
         counts = [np.concatenate(p) for p in parts]
         made, start, words = build(grams, counts, tokens, known, texts, prior)
         scored = grams.place > 0

@@ -103,3 +103,24 @@ def in_buckets(keys: np.ndarray, buckets: int) -> Iterator[tuple[int, slice]]:
 def power_of_two(n: float) -> int:
     """The smallest power of two that is at least ``n``."""
     return 1 << max(0, int(np.ceil(n)) - 1).bit_length()
+
+
+def pack_keys(keys: np.ndarray) -> bytes:
+    """Sorted keys with their first bytes together, then their second ones and so on, which compresses well."""
+    return keys.byteswap().view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def unpack_keys(packed: bytes) -> np.ndarray:
+    """The keys that :func:`pack_keys` packed."""
+    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(8, -1).T).view(np.uint64).ravel().byteswap()
+
+
+def pack_counts(counts: np.ndarray) -> bytes:
+    """Counts in as few bytes each as the largest needs, after one byte that says how many."""
+    narrow = counts.astype(np.min_scalar_type(int(counts.max(initial=0))))
+    return bytes([narrow.itemsize]) + narrow.tobytes()
+
+
+def unpack_counts(packed: bytes) -> np.ndarray:
+    """The counts that :func:`pack_counts` packed."""
+    return np.frombuffer(packed, f"u{packed[0]}", offset=1).astype(np.int64)
