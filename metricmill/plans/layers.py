@@ -112,6 +112,14 @@ class Layers:
         return self.tables()
 
 
+class BronzeLayers(Layers):
+    """The same layers over bronze rows that are given, by feed name."""
+
+    def __init__(self, spark: SparkSession, bronze: dict[str, DataFrame]):
+        super().__init__(spark, "")
+        self._memo.update({("bronze", feed): rows for feed, rows in bronze.items()})
+
+
 class StoredLayers(Layers):
     """The same layers read from a warehouse written by a full refresh.
 
@@ -183,6 +191,7 @@ def layers_for(spark: SparkSession, root: str) -> Layers:
 __all__ = [
     "CALENDAR_END",
     "CALENDAR_START",
+    "BronzeLayers",
     "Layers",
     "StoredLayers",
     "date_spine",

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
+
 import pytest
 
 from metricmill.plans import checks, checks_sql, faults, profiles, sketches
@@ -68,17 +70,15 @@ def test_quantiles_within_rank_bound(spark, root, con):
 
     got = {r.metric_name: r for r in sketches.approx_metric_quantiles(spark, root).collect()}
     values = rows_of_duck(con, METRIC_LAYERS_SQL + "SELECT metric_name, list_sort(list(value)) FROM fact_metric_daily "
-                          "WHERE date IS NOT NULL AND value IS NOT NULL GROUP BY metric_name", digits=12)
+                          "WHERE date IS NOT NULL AND value IS NOT NULL GROUP BY metric_name")
     assert set(got) == {m for m, _ in values}
     for metric, vals in values:
-        n = len(vals)
-        row = got[metric]
+        row, n = got[metric], len(vals)
         assert row.n == n
         for q, v in ((0.5, row.p50), (0.9, row.p90), (0.99, row.p99)):
-            lo = vals.index(round(v, 12) if round(v, 12) in vals else v)
-            hi = n - 1 - vals[::-1].index(vals[lo])
-            target = q * n
-            assert lo - 0.01 * n - 1 <= target <= hi + 1 + 0.01 * n, (metric, q, v)
+            # Filled means may differ in their last bits between the two engines.
+            below, upto = bisect_left(vals, v - 1e-9 * abs(v)), bisect_right(vals, v + 1e-9 * abs(v))
+            assert below - 0.01 * n - 1 <= q * n <= upto + 1 + 0.01 * n, (metric, q, v)
 
 
 def test_distinct_events_within_five_percent(spark, root, con):
