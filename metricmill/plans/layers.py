@@ -19,13 +19,15 @@ from ..operators.cleaning import clean
 from ..operators.reshape import category_metrics, daily_fact, event_fact, to_metrics, union_all
 from ..operators.typed import bronze_schema, type_feed
 from ..sources.raw import read_raw
-from ..sources.tables import is_complete, read_table
+from ..sources.tables import child_names
+from ..sources.warehouse import Warehouse
 from ..specs import DAILY_FEEDS, FEEDS, OPS_EVENTS, FeedSpec, spec
 
 # The calendar year the feeds describe; the date dimension covers it by default.
 CALENDAR_START = date(2025, 1, 1)
 CALENDAR_END = date(2025, 12, 31)
 
+METRIC_SCHEMA = "unit_id bigint, date date, metric_name string, value double"
 SILVER_TYPES = {"int": "int", "double": "double", "text": "string"}
 
 
@@ -125,15 +127,17 @@ class StoredLayers(Layers):
 
     Analyses over stored gold tables read only the columns and days they
     need instead of recomputing typing, de-duplication and fills from raw
-    text every time.  Raw rows are not part of a warehouse.
+    text every time.  All tables come from the state that is current when the
+    object is made.  Raw rows are not part of a warehouse.
     """
 
     def __init__(self, spark: SparkSession, warehouse: str):
         super().__init__(spark, warehouse)
-        self.warehouse = warehouse.rstrip("/")
+        self.warehouse = Warehouse(spark, warehouse)
+        self.state = self.warehouse.current()
 
-    def _stored(self, name: str, schema) -> DataFrame:
-        return read_table(self.spark, f"{self.warehouse}/{name}", schema)
+    def _stored(self, name: str, schema: str | None = None) -> DataFrame:
+        return self.warehouse.read(self.state, name, schema)
 
     def raw(self, feed: FeedSpec | str) -> DataFrame:
         raise ValueError("a warehouse holds bronze and later layers; read raw rows from the raw root")
@@ -151,14 +155,13 @@ class StoredLayers(Layers):
         return self._get("fact", s.feed, lambda: self._stored(s.fact, _ddl(fact_columns(s))))
 
     def metric_daily(self) -> DataFrame:
-        return self._get("gold", "metric_daily", lambda: self._stored(
-            "fact_metric_daily", "unit_id bigint, date date, metric_name string, value double"))
+        return self._get("gold", "metric_daily", lambda: self._stored("fact_metric_daily", METRIC_SCHEMA))
 
     def dim_date(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.warehouse}/dim_date")
+        return self._stored("dim_date")
 
     def written_tables(self) -> dict[str, DataFrame]:
-        return {name: self.spark.read.parquet(f"{self.warehouse}/{name}") for name in self.tables()}
+        return {name: self._stored(name) for name in self.tables()}
 
 
 def silver_columns(s: FeedSpec) -> list[tuple[str, str]]:
@@ -181,16 +184,14 @@ def _ddl(columns: list[tuple[str, str]]) -> str:
 
 
 def layers_for(spark: SparkSession, root: str) -> Layers:
-    """Layers over ``root``: a refreshed warehouse when it holds a committed long
-    table, otherwise a folder of raw tables."""
-    if is_complete(spark, f"{root.rstrip('/')}/fact_metric_daily"):
-        return StoredLayers(spark, root)
-    return Layers(spark, root)
+    """Layers over ``root``: a warehouse when a refresh has finished there, otherwise a folder of raw tables."""
+    return StoredLayers(spark, root) if child_names(spark, f"{root.rstrip('/')}/_commits") else Layers(spark, root)
 
 
 __all__ = [
     "CALENDAR_END",
     "CALENDAR_START",
+    "METRIC_SCHEMA",
     "BronzeLayers",
     "Layers",
     "StoredLayers",

@@ -10,6 +10,8 @@ follow the same declared feeds.
 
 from __future__ import annotations
 
+import re
+
 from ..specs import DAILY_FEEDS, DOUBLE, FEEDS, FILL_LABEL, FILL_MEAN, FILL_ZERO, INT, OPS_EVENTS, FeedSpec
 
 _PAD = "' ' || chr(9)"
@@ -151,6 +153,11 @@ WHERE o.metric_name IS NULL OR n.metric_name IS NULL
    OR abs(o.value - n.value) > 1e-9 * greatest(abs(o.value), abs(n.value))
 """
 
+# Each raw table without the rows of one batch, then the long table over what is left.
+WITHDRAW_BATCH_SQL = "WITH " + ", ".join(
+    f"{s.raw_table}_left AS (SELECT * FROM {s.raw_table} WHERE batch_date <> DATE '2025-07-20')" for s in FEEDS
+) + ",\n" + re.sub(r"FROM (raw_\w+)", r"FROM \1_left", METRIC_LAYERS_SQL).removeprefix("WITH ") + "SELECT * FROM fact_metric_daily"
+
 LAND_RAW_BATCH_SQL = ("SELECT unit_id, nullif(date, '') AS date, nullif(orders, '') AS orders, "
                       "nullif(revenue, '') AS revenue, nullif(ingestion_date, '') AS ingestion_date, batch_date, file_id "
                       "FROM raw_sales")
@@ -173,5 +180,6 @@ __all__ = [
     "METRIC_LAYERS_SQL",
     "RAW_PARSE_REJECTS_SQL",
     "SILVER_SQL",
+    "WITHDRAW_BATCH_SQL",
     "with_layers",
 ]

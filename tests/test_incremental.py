@@ -9,9 +9,11 @@ from metricmill.operators.cleaning import clean
 from metricmill.operators.typed import type_feed
 from metricmill.plans import checks, incremental
 from metricmill.plans.medallion_sql import BRONZE_SQL, FACT_METRIC_DAILY_SQL, LAND_RAW_BATCH_SQL, RESTATEMENT_DIFF_SQL, SILVER_SQL
+from metricmill.plans.layers import StoredLayers
 from metricmill.sources import landing, versioned
 from metricmill.sources.raw import read_raw
 from metricmill.sources.tables import rename, write_table
+from metricmill.sources.warehouse import Warehouse
 from metricmill.specs import FEEDS, SALES
 
 from .conftest import assert_close, assert_same_rows, duck, rows_of_spark
@@ -184,3 +186,57 @@ def test_batch_ingested_again_leaves_no_old_row(spark, small_root, tmp_path):
     ingest_batches(changed, SALES, table)
     want = raw.where(F.col("batch_date") != batch).count() + changed.count()
     assert spark.read.parquet(table).count() == want
+
+
+def _tables(spark, out):
+    return {name: rows_of_spark(df) for name, df in StoredLayers(spark, out).tables().items()}
+
+
+def test_withdrawn_batch_leaves_no_trace_and_can_come_back(spark, few_units, tmp_path, monkeypatch):
+    day, out, rest = "2025-01-05", str(tmp_path / "out"), str(tmp_path / "rest")
+    raw = {s.feed: read_raw(spark, few_units, s) for s in FEEDS}
+    for s in FEEDS:
+        raw[s.feed].where(F.col("batch_date") != day).coalesce(1).write.parquet(f"{rest}/{s.raw_table}.parquet")
+    incremental.refresh_all(spark, few_units, out)
+    incremental.refresh_all(spark, rest, str(tmp_path / "clean"))
+    full, without = _tables(spark, out), _tables(spark, str(tmp_path / "clean"))
+    written = []
+
+    def stopping(df, path, *args, **kwargs):
+        if len(written) == 8:
+            raise RuntimeError("stopped")
+        written.append(path)
+        write_table(df, path, *args, **kwargs)
+
+    monkeypatch.setattr(incremental, "write_table", stopping)
+    with pytest.raises(RuntimeError, match="stopped"):
+        incremental.replace_batch(spark, out, day)
+    monkeypatch.undo()
+    for name, rows in _tables(spark, out).items():  # a stopped run changes nothing
+        assert_close(rows, full[name])
+    for _ in range(2):
+        incremental.replace_batch(spark, out, day)
+        for name, rows in _tables(spark, out).items():
+            assert_close(rows, without[name])
+    state = Warehouse(spark, out).current()
+    incremental.replace_batch(spark, out, "2024-01-01")
+    assert Warehouse(spark, out).current() == state
+    for _ in range(2):
+        incremental.replace_batch(spark, out, day, raw)
+        for name, rows in _tables(spark, out).items():
+            assert_close(rows, full[name])
+
+
+def test_refresh_takes_in_batches_landed_later_and_again(spark, few_units, tmp_path):
+    landed, out = str(tmp_path / "landed"), str(tmp_path / "out")
+    raw = {s.feed: read_raw(spark, few_units, s) for s in FEEDS}
+    for s in FEEDS:
+        landing.land_batches(raw[s.feed].where("batch_date <= '2025-01-04'"), landed, s)
+    incremental.refresh_all(spark, landed, out, landed=True)
+    for s in FEEDS:
+        landing.land_batches(raw[s.feed].where("batch_date >= '2025-01-04'"), landed, s)
+    incremental.refresh_all(spark, landed, out, landed=True)
+    incremental.refresh_all(spark, few_units, str(tmp_path / "clean"))
+    want = _tables(spark, str(tmp_path / "clean"))
+    for name, rows in _tables(spark, out).items():
+        assert_close(rows, want[name])
