@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from ..specs import DAILY_FEEDS, FEEDS, KNOWN_EVENT_TYPES, OPS_EVENTS, SALES
-from .medallion_sql import METRIC_LAYERS_SQL, with_layers
+from .medallion_sql import METRIC_LAYERS_SQL, RAW_PARSE_REJECTS_SQL, _trimmed, with_layers
 
 
 def _required(s) -> list[str]:
@@ -122,6 +122,28 @@ CONFLICTING_DUPLICATES_SQL = with_layers(DAILY_FEEDS) + "\nUNION ALL\n".join(
     for s in DAILY_FEEDS
 )
 
+SENDER_QUALITY_MONTHLY_SQL = with_layers(FEEDS).rstrip() + f""",
+rejects AS (SELECT feed, file_id, count(*) AS n FROM ({RAW_PARSE_REJECTS_SQL}) GROUP BY feed, file_id),
+shards AS (SELECT file_id, arg_max(shard_id, landed_at) AS shard_id FROM landing_log GROUP BY file_id),
+typed AS ({" UNION ALL ".join(
+    f"SELECT '{s.feed}' AS feed, file_id, batch_date, ({', '.join(s.key)}, 0) AS key, ingestion_date > date AS late FROM {s.bronze_table}" for s in DAILY_FEEDS)}),
+typed_events AS (SELECT 'ops_events' AS feed, file_id, batch_date, (event_id, 0) AS key, ingestion_date > date AS late FROM bronze_ops_events),
+missing AS ({" UNION ALL ".join(
+    f"SELECT '{s.feed}' AS feed, file_id, sum({' + '.join(f'({_trimmed(m.name)} IS NULL)::INT' for m in s.typed_measures)}) AS n "
+    f"FROM {s.raw_table} GROUP BY file_id" for s in FEEDS)}),
+counted AS (
+  SELECT feed, shard_id, date_trunc('month', batch_date)::DATE AS month, count(*) AS row_count, count(*) - count(DISTINCT key) AS extra_rows, count(*) FILTER (WHERE late) AS late_rows
+  FROM typed LEFT JOIN shards USING (file_id) GROUP BY ALL
+  UNION ALL
+  SELECT feed, shard_id, date_trunc('month', batch_date)::DATE AS month, count(*) AS row_count, count(*) - count(DISTINCT key) AS extra_rows, count(*) FILTER (WHERE late) AS late_rows
+  FROM typed_events LEFT JOIN shards USING (file_id) GROUP BY ALL),
+files AS (SELECT DISTINCT feed, file_id, date_trunc('month', batch_date)::DATE AS month FROM (SELECT feed, file_id, batch_date FROM typed UNION ALL SELECT feed, file_id, batch_date FROM typed_events)),
+per_shard AS (SELECT f.feed, s.shard_id, f.month, sum(m.n) AS missing_values, coalesce(sum(r.n), 0) AS rejected_values
+  FROM files f LEFT JOIN shards s USING (file_id) LEFT JOIN missing m USING (feed, file_id) LEFT JOIN rejects r USING (feed, file_id) GROUP BY ALL)
+SELECT c.*, CAST(p.missing_values AS BIGINT) AS missing_values, CAST(p.rejected_values AS BIGINT) AS rejected_values
+FROM counted c JOIN per_shard p ON p.feed = c.feed AND p.month = c.month AND p.shard_id IS NOT DISTINCT FROM c.shard_id
+"""
+
 IMPUTATION_SHARE_SQL = with_layers(DAILY_FEEDS) + "\nUNION ALL\n".join(
     f"SELECT '{s.feed}' AS feed, unit_id, '{m.name}' AS measure, count(*) AS rows, "
     f"count(*) FILTER (WHERE {m.name}_was_missing) AS filled, "

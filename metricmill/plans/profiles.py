@@ -11,7 +11,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.calendar import month_start
+from ..functions.parsing import rejected, trimmed
 from ..operators.reshape import union_all
+from ..operators.typed import typed_column, typed_fields
+from ..sources.raw import read_landing_log, read_raw
 from ..specs import DAILY_FEEDS, FEEDS, KNOWN_EVENT_TYPES, OPS_EVENTS, FeedSpec
 from .layers import layers_for
 
@@ -84,7 +87,7 @@ def conflicting_duplicates(spark: SparkSession, root: str) -> DataFrame:
         b = layers.bronze(s).where(F.col("date").isNotNull())
         version = F.struct(*[F.col(c) for c in s.measure_names])
         per_key = b.groupBy("unit_id", "date").agg(
-            F.count_distinct(F.to_json(version)).alias("versions"),
+            F.count_distinct(version).alias("versions"),
             F.count(F.lit(1)).alias("rows"),
             F.min("ingestion_date").alias("first_arrival"),
             F.max("ingestion_date").alias("last_arrival"),
@@ -203,6 +206,33 @@ def feed_completeness_daily(spark: SparkSession, root: str) -> DataFrame:
     return union_all(frames)
 
 
+def sender_quality_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Rows that each sender shard delivered late, repeated, incomplete or unreadable, by feed and month of landing.
+
+    A row belongs to the shard that its file's latest landing names; shard_id is
+    NULL for files that aren't logged.  Needs the raw tables.
+    """
+    log = read_landing_log(spark, root).groupBy("file_id").agg(F.max_by("shard_id", "landed_at").alias("shard_id"))
+    frames = []
+    for s in FEEDS:
+        measures = _numeric_measures(s)
+        typed = {c: typed_column(s, c) for c in s.raw_columns()}
+        rows = read_raw(spark, root, s).select(
+            "file_id", F.trunc("batch_date", "month").alias("month"), F.struct(*[typed[c].alias(c) for c in s.key]).alias("key"),
+            (typed["ingestion_date"] > typed["date"]).alias("late"),
+            sum(trimmed(c).isNull().cast("int") for c in measures).alias("missing"),
+            sum(rejected(c, typed[c]).cast("int") for c in typed_fields(s)).alias("rejected"))
+        # Rows are added up by file and key first, so one often repeated key doesn't burden one task.
+        per_key = rows.groupBy("file_id", "month", "key").agg(
+            F.count(F.lit(1)).alias("n"), F.count_if("late").alias("late"), F.sum("missing").alias("missing"), F.sum("rejected").alias("rejected"))
+        per_key = per_key.join(log, "file_id", "left").groupBy("shard_id", "month", "key").agg(*[F.sum(c).alias(c) for c in ("n", "late", "missing", "rejected")])
+        frames.append(per_key.groupBy("shard_id", "month").agg(
+            F.sum("n").alias("row_count"), (F.sum("n") - F.count(F.lit(1))).alias("extra_rows"), F.sum("late").alias("late_rows"),
+            F.sum("missing").alias("missing_values"), F.sum("rejected").alias("rejected_values")).select(
+            F.lit(s.feed).alias("feed"), "shard_id", "month", "row_count", "extra_rows", "late_rows", "missing_values", "rejected_values"))
+    return union_all(frames)
+
+
 __all__ = [
     "conflicting_duplicates",
     "feed_completeness_daily",
@@ -213,5 +243,6 @@ __all__ = [
     "late_arrival_profile",
     "measure_profile",
     "missing_unit_days",
+    "sender_quality_monthly",
     "unexpected_event_types",
 ]
