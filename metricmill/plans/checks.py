@@ -15,8 +15,10 @@ from ..operators import quality
 from ..operators.reshape import union_all
 from ..operators.typed import bronze_schema
 from ..sources.raw import read_landing_log
+from ..sources.tables import fresh_path
 from ..specs import FEEDS, OPS_EVENTS, FeedSpec
-from .layers import CALENDAR_END, CALENDAR_START, fact_columns, layers_for, silver_columns
+from .incremental import refresh_all
+from .layers import CALENDAR_END, CALENDAR_START, StoredLayers, fact_columns, layers_for, silver_columns
 
 
 def _ddl_pairs(ddl: str) -> list[tuple[str, str]]:
@@ -48,8 +50,16 @@ def check_non_empty(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_schema(spark: SparkSession, root: str) -> DataFrame:
-    """Each table's columns and types against its declared schema; silver must not carry ingestion_date."""
-    tables = layers_for(spark, root).written_tables()
+    """Each stored table's columns and types against its declared schema; silver must not carry ingestion_date.
+
+    Over raw tables the job first runs a full refresh, and then looks at what that wrote.
+    """
+    layers = layers_for(spark, root)
+    if not isinstance(layers, StoredLayers):
+        out = fresh_path(spark, "refresh")
+        refresh_all(spark, root, out)
+        layers = StoredLayers(spark, out)
+    tables = layers.written_tables()
     absent = {s.silver_table: ["ingestion_date"] for s in FEEDS}
     return quality.check_schema(spark, tables, table_schemas(), absent)
 

@@ -23,7 +23,8 @@ from ..operators.cleaning import (
 from ..operators.reshape import category_metrics, event_fact, select_metric, to_metrics, union_all
 from ..operators.typed import bronze_schema, type_feed
 from ..sources.landing import land_batches, read_landed
-from ..sources.tables import fresh_path, write_and_read
+from ..sources.raw import table_path
+from ..sources.tables import files_per_partition, fresh_path, write_and_read
 from ..specs import DAILY_FEEDS, FILL_MEAN, OPS_EVENTS, SALES
 from .layers import Layers, date_spine as spine_between, dim_date as dim_date_between
 
@@ -31,14 +32,14 @@ from .layers import Layers, date_spine as spine_between, dim_date as dim_date_be
 def scan_csv_typed(spark: SparkSession, root: str) -> DataFrame:
     """Raw sales landed as CSV batch folders and read back typed with the declared schema."""
     landing_root = fresh_path(spark, "landing")
-    land_batches(Layers(spark, root).raw(SALES), landing_root, SALES)
+    land_batches(Layers(spark, root).raw(SALES), landing_root, SALES, files_per_partition(spark, table_path(root, SALES.raw_table)))
     return type_feed(read_landed(spark, landing_root, SALES), SALES)
 
 
 def scan_parquet(spark: SparkSession, root: str) -> DataFrame:
     """Bronze sales written by arrival date and read back by partition discovery alone."""
     path = fresh_path(spark, "bronze_sales")
-    write_and_read(Layers(spark, root).bronze(SALES), path, ["ingestion_date"])
+    write_and_read(Layers(spark, root).bronze(SALES), path, ["ingestion_date"], files_per_partition(spark, table_path(root, SALES.raw_table)))
     cols = [c.strip().split(" ")[0] for c in bronze_schema(SALES).split(",")]
     return spark.read.parquet(path).select(*cols)
 
