@@ -1,11 +1,12 @@
 """Exact de-duplication with an extendible-hash index on shared files.
 
-Texts are compared without white space, byte by byte within a key.  Every
-distinct text gives one entry of the index, a set of shared files.  Entries go
-into buckets by the leading bits of their key; the directory of buckets doubles
-as long as one of them is overfull, so a bucket is a range of keys that one
-task can own.  The owner chains entries whose keys collide, and documents look
-their entry up by key and digest.
+Texts are compared without white space, byte by byte within a key.  Keys go into
+buckets by their leading bits; the directory of buckets doubles as long as one of
+them is overfull, so a bucket is a range of keys that one task can own.  The
+owner gets the texts of its range, each once however many rows repeat it, compares
+those with the same key, chooses the copy that stays, and chains the entries of
+different texts whose keys collide.  The entries are the index, a set of shared
+files, where documents look theirs up by key and digest.
 """
 
 from __future__ import annotations
@@ -41,13 +42,13 @@ def _leading_bits(key: Column, depth: int) -> Column:
     return F.shiftrightunsigned(key, 64 - depth).cast("int")
 
 
-def directory(entries: DataFrame, bucket_entries: int = BUCKET_ENTRIES) -> dict[int, int]:
+def directory(keys: DataFrame, bucket_entries: int = BUCKET_ENTRIES) -> dict[int, int]:
     """For each leading ``MAX_DEPTH`` bits in use, the depth of the bucket that holds them.
 
     Starts with ``FIRST_DEPTH`` bits and splits every bucket that holds more
-    than ``bucket_entries`` by one more bit, until none does.
+    than ``bucket_entries`` distinct keys by one more bit, until none does.
     """
-    cells = {r[0]: r[1] for r in entries.groupBy(_leading_bits(F.col("key"), MAX_DEPTH).alias("cell")).count().collect()}
+    cells = {r[0]: r[1] for r in keys.select("key").distinct().groupBy(_leading_bits(F.col("key"), MAX_DEPTH).alias("cell")).count().collect()}
     depth_of = dict.fromkeys(cells, FIRST_DEPTH)
     for depth in range(FIRST_DEPTH, MAX_DEPTH):
         fill: dict[int, int] = {}
@@ -69,24 +70,22 @@ def find_copies(docs: DataFrame, key: Column | None = None, bucket_entries: int
     the normalised text, which is called norm.
     """
     spark = docs.sparkSession
-    text = F.col("text")
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), normalised(text).alias("norm"), F.coalesce(F.length(text), F.lit(0)).alias("chars"))
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text")).withColumn("norm", normalised(F.col("text")))
     rows = rows.withColumn("key", (F.xxhash64("norm") if key is None else key).cast("long"))
     keys = _written(rows.select("doc_id", "key", F.sha2("norm", 256).alias("digest")), "text-keys")
+    depths = spark.createDataFrame([*directory(keys, bucket_entries).items()], "cell int, depth int")
 
-    # Grouping by the text itself compares its bytes.  Copies meet before the shuffle, so no
-    # group is large; one number per row ranks the copies, so that hashing needs no sort.
-    ids, last_id = F.lit(Decimal(1 << 64)), F.lit(Decimal((1 << 63) - 1))
-    rank = F.col("chars").cast("decimal(10,0)") * ids + (last_id - F.col("doc_id").cast("decimal(19,0)"))
-    texts = rows.groupBy("key", "norm").agg(F.max(rank).alias("rank"), F.count("*").alias("group_size"))
-    keep_id = (last_id - F.col("rank") % ids).cast("long")
-    entries = _written(texts.select("key", F.sha2("norm", 256).alias("digest"), keep_id.alias("keep_id"), "group_size"), "text-entries")
-
-    depths = spark.createDataFrame([*directory(entries, bucket_entries).items()], "cell int, depth int")
-    placed = entries.withColumn("cell", _leading_bits(F.col("key"), MAX_DEPTH)).join(F.broadcast(depths), "cell")
+    # Rows that repeat a text to the last byte meet before the shuffle, so no owner gets them one by one.
+    texts = rows.groupBy("key", "text").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n"))
+    placed = texts.withColumn("cell", _leading_bits(F.col("key"), MAX_DEPTH)).join(F.broadcast(depths), "cell")
     owned = placed.withColumn("bucket", F.expr(f"shiftright(cell, {MAX_DEPTH} - depth)")).repartition("depth", "bucket")
-    chain = F.collect_list(F.struct("digest", "keep_id", "group_size")).alias("chain")
-    index = _written(owned.groupBy("depth", "bucket", "key").agg(chain).select("key", "chain"), "text-index")
+
+    # In the owner's task: one number per text ranks copies by length and then by id, so that comparing them needs no sort.
+    ids, last_id = F.lit(Decimal(1 << 64)), F.lit(Decimal((1 << 63) - 1))
+    rank = F.length("text").cast("decimal(10,0)") * ids + (last_id - F.col("doc_id").cast("decimal(19,0)"))
+    entries = owned.groupBy("depth", "bucket", "key", normalised(F.col("text")).alias("norm")).agg(F.max(rank).alias("rank"), F.sum("n").alias("group_size"))
+    entry = F.struct(F.sha2("norm", 256).alias("digest"), (last_id - F.col("rank") % ids).cast("long").alias("keep_id"), "group_size")
+    index = _written(entries.groupBy("depth", "bucket", "key").agg(F.collect_list(entry).alias("chain")).select("key", "chain"), "text-index")
 
     found = keys.join(index.select("key", F.inline("chain")), ["key", "digest"])
     kept = F.col("doc_id").eqNullSafe(F.col("keep_id"))

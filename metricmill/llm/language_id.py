@@ -10,40 +10,43 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from math import exp
 
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-SAMPLE_TEXTS = 400  # labelled texts that a language is learned from, at most
-SAMPLE_CHARS = 1_000  # characters taken of each
+SAMPLE_TEXTS = 400  # passages of labelled texts that a language is learned from, at most
+SAMPLE_CHARS = 1_000  # characters of a passage
+SAMPLE_TOTAL = 100_000  # passages of all languages together; with very many languages each gets fewer
 PIECE = 8_192  # bytes compressed at a time, so that long texts keep leaning on the dictionary
 LEVEL = 5
 MIN_MARGIN = 0.01  # share of its size by which the best language must beat the next
-MAX_LANGUAGES = 1_000
+SURE_MARGIN = 0.03  # margin with which about five answers in six are right; confidence rises with it from a half towards 1
 
 
 def learn(labelled: DataFrame) -> dict[str, bytes]:
-    """A dictionary for each ``lang`` from a bounded sample of its texts.
+    """A dictionary for each ``lang`` from a bounded sample of passages of its texts.
 
     Reads ``lang`` and ``text`` and ignores rows where either is null or
-    empty.  The sample is spread over all rows by a hash of the text, copies
-    counting once, so it depends neither on row order nor on partitioning.
+    empty.  A hash of the text draws both the texts, copies counting once, and the
+    place in each where its passage begins, so every part of a text is as likely
+    as any other, and neither row order nor partitioning matters.
     """
     rows = labelled.select("lang", "text").where("lang is not null and length(text) > 0")
-    counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect()}
-    if len(counts) > MAX_LANGUAGES:
-        raise ValueError(f"more than {MAX_LANGUAGES} languages; is lang the right column?")
+    counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
     if not counts:
         return {}
+    per_language = max(1, min(SAMPLE_TEXTS, SAMPLE_TOTAL // len(counts)))
     steps = 1 << 30
-    share = F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, int(steps * min(1, 2 * SAMPLE_TEXTS / n)))])
+    share = F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, int(steps * min(1, 2 * per_language / n)))])
     rows = rows.withColumn("draw", F.xxhash64("text"))
     rows = rows.where(F.pmod("draw", F.lit(steps)) <= share[F.col("lang")])
-    sample = rows.select("lang", "draw", F.substring("text", 1, SAMPLE_CHARS).alias("text")).distinct()
+    begin = 1 + F.pmod(F.xxhash64("draw"), F.greatest(F.length("text") - SAMPLE_CHARS, F.lit(0)) + 1)
+    sample = rows.select("lang", "draw", F.substring("text", begin.cast("int"), F.lit(SAMPLE_CHARS)).alias("text")).distinct()
     place = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "text"))
-    sample = sample.withColumn("place", place).where(F.col("place") <= SAMPLE_TEXTS)
+    sample = sample.withColumn("place", place).where(F.col("place") <= per_language)
     texts: dict[str, list[str]] = {}
     for r in sample.orderBy("lang", "place").collect():
         texts.setdefault(r["lang"], []).append(r["text"].lower())
@@ -70,7 +73,7 @@ def identify(text: str | None, compressors: list[tuple[str, zstandard.ZstdCompre
     if len(sizes) == 1:
         return sizes[0][1], 1.0, False
     margin = 1 - sizes[0][0] / sizes[1][0]
-    return sizes[0][1], min(1.0, 0.5 + margin / (4 * MIN_MARGIN)), margin < MIN_MARGIN
+    return sizes[0][1], 1 - 0.5 * exp(-margin / SURE_MARGIN), margin < MIN_MARGIN
 
 
 def predict(docs: DataFrame, dictionaries: dict[str, bytes]) -> DataFrame:

@@ -149,6 +149,7 @@ def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.RecordBatch.from_pylist(rows, _ARROW)
 
 
+NO_TOTAL = -1  # of segments without the last one, which tells their total length
 _ARROW = pa.schema(
     [("record_id", pa.string()), ("type", pa.string()), ("refers_to", pa.string()), ("digest", pa.string()),
      ("number", pa.int32()), ("total", pa.int64()), ("message", pa.binary())]
@@ -162,6 +163,8 @@ def _payloads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out = []
         for total, part in zip(totals.to_pylist(), parts):
             message = b"".join(part.as_py())
+            if total == NO_TOTAL:
+                raise ValueError(f"the last segment is missing after {len(message)} bytes")
             if total and len(message) != total:
                 raise ValueError(f"segments make {len(message)} bytes of {total}")
             head, _, body = message.partition(b"\r\n\r\n")
@@ -181,7 +184,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     # A group holds the segments of one page; a repeated row has each of them once more.
     segments = records.where("number > 0").groupBy("record_id").agg(
         F.max(F.when(F.col("number") == 1, F.col("type"))).alias("type"), F.max("refers_to").alias("refers_to"),
-        F.max("digest").alias("digest"), F.max("total").alias("total"),
+        F.max("digest").alias("digest"), F.max(F.when(F.col("total") > 0, F.col("total")).otherwise(NO_TOTAL)).alias("total"),
         F.array_sort(F.collect_set(F.struct("number", "message"))).alias("parts"), F.count_if(F.col("number") == 1).alias("copies"),
     )
     joined = segments.withColumn("messages", F.col("parts.message")).withColumn("copy", F.explode(F.expr("sequence(1, copies)")))

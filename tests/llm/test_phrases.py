@@ -14,7 +14,7 @@ from metricmill.llm import phrases
 def made_up(n: int) -> list[tuple]:
     """Texts of few words, some of which often stand together, with odd ones among them."""
     rng = random.Random(5)
-    fixed = ["New York City", "in spite of", "as well as", "of the", "New\tYork  Times"]
+    fixed = ["New York City", "in spite of", "as well as", "of  the", "New\tYork  Times"]
     rows = [(i, " ".join(rng.choice(fixed) if rng.random() < 0.3 else rng.choice("abcdefgh") + rng.choice([",", ".", "", "", "", "\n"])
                          for _ in range(rng.randrange(60))), rng.choice(["en", "de", None])) for i in range(n)]
     return rows + [(None, None, "en"), (1, "", None), (7, "a a a a a a", "fr"), (7, "a a a a a a", "fr"), (8, "x" * 2_000 + " " + "a b " * 900, "en"), (9, "!?", "es")]
@@ -47,7 +47,7 @@ def test_phrases_equal_those_from_a_full_count(spark, monkeypatch, sample, least
     monkeypatch.setattr(phrases, "SAMPLE_PERCENT", sample)  # without a sample, every phrase comes from failures of the border
     monkeypatch.setattr(phrases, "_BUCKET_BYTES", 5_000)
     monkeypatch.setattr(phrases, "_HELD_KEYS", 3_000)
-    monkeypatch.setattr(phrases, "_HELD_PHRASES", 50)
+    monkeypatch.setattr(phrases, "_HELD_BYTES", 4_000)
     rows = made_up(300)
     docs = spark.createDataFrame([(*r, 0) for r in rows], "doc_id long, text string, lang string, n int")
     assert sorted(map(tuple, phrases.collocations(docs, least, top).collect())) == sorted(expected(rows, least, top))

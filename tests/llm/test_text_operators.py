@@ -135,6 +135,22 @@ def test_archives_round_trip(spark, tmp_path):
     assert got == {1: ("response", long), 2: ("revisit", ""), 3: ("response", ""), 4: ("response", "short"), 5: ("response", "short"), 6: ("response", pages[5][2])}
 
 
+@pytest.mark.parametrize("lost", [1, 2, 3])
+def test_lost_segment_is_an_error(spark, tmp_path, lost):
+    """A made-up record in three segments, of which one is missing."""
+    parts = {1: b"HTTP/1.1 200 OK\r\n\r\nabc", 2: b"defgh", 3: b"ij"}
+    total = sum(map(len, parts.values()))
+    out = b""
+    for n, part in parts.items():
+        head = f"WARC/1.1\r\nWARC-Type: {'response' if n == 1 else 'continuation'}\r\nWARC-Record-ID: <urn:x:{n}>\r\nWARC-Segment-Number: {n}\r\nContent-Length: {len(part)}\r\n"
+        head += "" if n == 1 else "WARC-Segment-Origin-ID: <urn:x:1>\r\n"
+        head += f"WARC-Segment-Total-Length: {total}\r\n" if n == 3 else ""
+        out += b"" if n == lost else head.encode() + b"\r\n" + part + b"\r\n\r\n"
+    (tmp_path / "a.warc").write_bytes(out)
+    with pytest.raises(Exception, match="segment"):
+        warc.read_archives(spark, str(tmp_path)).collect()
+
+
 def test_shards(docs, texts):
     got = sharding.shard_documents(docs, 5).collect()
     slots, shards = defaultdict(list), defaultdict(set)
