@@ -5,9 +5,9 @@ mined in Toivonen's way.  A sample of the documents proposes phrases, by a
 threshold lowered so that few are missed.  A pass over all documents then counts
 the proposed phrases and their negative border, which are the phrases that
 weren't proposed though all their parts were.  If phrases of the border turn out
-frequent, longer ones may be as well, so another pass counts what they open up,
-until a pass finds nothing new.  What is frequent therefore never depends on the
-sample, only the number of passes does.
+frequent, longer ones may be as well, so another pass counts all that they open
+up, taking for frequent what wasn't counted yet.  Nothing is left open after it.
+What is frequent therefore never depends on the sample, only the work does.
 
 The passes count 64-bit keys of phrases, and which keys are known is kept as a
 bitmap of bounded size.  Two keys may share a bit, which costs some needless
@@ -16,16 +16,16 @@ counting and changes no result: a last pass counts the phrases themselves.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from metricmill.llm.ngrams import Words, byte_kinds, in_buckets, join_keys, power_of_two, split_words
+from metricmill.llm.ngrams import Words, byte_kinds, in_buckets, join_keys, mix, pack_counts, pack_keys, power_of_two, split_words, unpack_counts, unpack_keys
 from metricmill.sources.tables import fresh_path
 
 MAX_WORDS = 4
@@ -36,11 +36,13 @@ SAMPLE_PERCENT = 10  # of the documents
 MAX_MARK_BITS = 1 << 29  # in a bitmap of known phrases, which every worker holds
 _BUCKET_BYTES = 4 << 20  # text whose phrases make one range of keys
 _HELD_KEYS = 4_000_000  # keys that a task gathers before it sends their counts
-_HELD_PHRASES = 500_000  # phrases that a task gathers before it sends their counts
+_HELD_BYTES = 8 << 20  # text from which a task gathers phrases before it sends them
 
 _KINDS = byte_kinds(b" \t", b".,;:!?\n\x0b\x0c\r")
 _TALLIES = "bucket int, keys binary, counts binary"
 _MARKS = "bucket int, marks binary, new long"
+_NAMED = "bucket int, lang string, phrases binary, size long, counts binary"
+_COUNTED = "lang string, phrase string, f long"
 
 
 class Marks:
@@ -65,37 +67,38 @@ def _phrase_keys(words: Words, languages: np.ndarray) -> Iterator[tuple[np.ndarr
         yield keys, inside
 
 
-def _tally(buckets: int, known: Broadcast | None, before: Broadcast | None):
-    """Count the phrases whose parts are all ``known``, or every phrase; leave out those with parts known ``before``."""
+def _tally(buckets: int, known: Broadcast | None = None, frequent: Broadcast | None = None):
+    """Count every phrase, or those whose parts are all ``known``.
+
+    With ``frequent``, the outcome of counting the latter, count instead those left
+    out then that may be frequent: none of their parts was counted and found rare.
+    """
 
     def pack(held: list[np.ndarray]) -> pa.RecordBatch:
         keys, counts = np.unique(np.concatenate(held), return_counts=True)
-        counts = counts.astype(np.uint32)
-        rows = [(b, keys[part].tobytes(), counts[part].tobytes()) for b, part in in_buckets(keys, buckets)]
+        rows = [(b, pack_keys(keys[part]), pack_counts(counts[part])) for b, part in in_buckets(keys, buckets)]
         return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate((pa.int32(), pa.binary(), pa.binary()))],
                                           names=["bucket", "keys", "counts"])
 
-    def parts_in(marks: Marks, shorter: np.ndarray) -> np.ndarray:
-        has = marks.has(shorter)
-        return has & np.roll(has, 1)
+    def both(of_parts: np.ndarray) -> np.ndarray:
+        return of_parts & np.roll(of_parts, 1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        all_known = Marks(known.value) if known else None
-        all_before = Marks(before.value) if before else None
+        proposed = Marks(known.value) if known else None
+        found = Marks(frequent.value) if frequent else None
         held, size = [], 0
         for batch in batches:
             languages = np.asarray(batch["language"]).astype(np.uint64)
             for row, rows, words in split_words(batch["text"], _KINDS):
-                shorter = None
-                for keys, wanted in _phrase_keys(words, languages[row : row + rows]):
-                    if shorter is None:
-                        wanted = wanted & (all_before is None)
-                    else:
-                        wanted = wanted & parts_in(all_known, shorter) if all_known else wanted
-                        wanted = wanted & ~parts_in(all_before, shorter) if all_before else wanted
+                part = hopeful = None  # whether the phrases one word shorter were proposed, and whether they may be frequent
+                for keys, inside in _phrase_keys(words, languages[row : row + rows]):
+                    wanted = counted = inside if part is None or proposed is None else inside & both(part)
+                    if found:
+                        wanted = inside & ~counted & both(hopeful) if hopeful is not None else ~inside
+                        hopeful = wanted | counted & found.has(keys)
+                    part = proposed.has(keys) if proposed else inside
                     held.append(keys[wanted])
                     size += len(held[-1])
-                    shorter = keys
                 if size > _HELD_KEYS:
                     yield pack(held)
                     held, size = [], 0
@@ -105,16 +108,16 @@ def _tally(buckets: int, known: Broadcast | None, before: Broadcast | None):
     return run
 
 
-def _mark_frequent(least: int, buckets: int, bits: int, known: Broadcast | None):
+def _mark_frequent(least: int, buckets: int, bits: int, known: Broadcast | None = None):
     """Per range of keys: the bits of those that occur at least ``least`` times, and how many of these weren't known."""
 
     def run(table: pa.Table) -> pa.Table:
-        keys = np.concatenate([np.frombuffer(k, np.uint64) for k in table["keys"].to_pylist()])
-        counts = np.concatenate([np.frombuffer(c, np.uint32) for c in table["counts"].to_pylist()])
+        keys = np.concatenate([unpack_keys(k) for k in table["keys"].to_pylist()])
+        counts = np.concatenate([unpack_counts(c) for c in table["counts"].to_pylist()])
         order = np.argsort(keys)
         keys, counts = keys[order], counts[order]
         starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-        frequent = keys[starts][np.add.reduceat(counts.astype(np.int64), starts) >= least]
+        frequent = keys[starts][np.add.reduceat(counts, starts) >= least]
         slots = (frequent >> np.uint64(64 - bits.bit_length() + 1)).astype(np.int64) % (bits // buckets)
         marks = np.zeros(bits // buckets, np.uint8)
         marks[slots] = 1
@@ -124,37 +127,75 @@ def _mark_frequent(least: int, buckets: int, bits: int, known: Broadcast | None)
     return run
 
 
-def _name(frequent: Broadcast):
-    """Count the phrases with marked keys as text, and all words of each language as the phrase null."""
-
-    def batch_of(counts: Counter, names: dict) -> pa.RecordBatch:
-        keys = list(counts)
-        return pa.RecordBatch.from_arrays(
-            [pa.array([names[k][0] for k in keys], pa.string()), pa.array([names[k][1] for k in keys], pa.binary()).cast(pa.string()),
-             pa.array([counts[k] for k in keys], pa.int64())], names=["lang", "phrase", "f"])
+def _name(frequent: Broadcast, buckets: int):
+    """Count the phrases with marked keys as text, and all words of each language as the empty phrase."""
+
+    def found_in(words: Words, languages: np.ndarray, marks: Marks) -> Iterator[tuple[np.ndarray, ...]]:
+        """Key, number, first and last byte and text of each marked phrase, and whether single spaces part its words."""
+        length = np.cumsum(words.end - words.start)
+        phrases = [(mix(languages[words.text]), None), *_phrase_keys(words, languages)]
+        for n, (keys, inside) in enumerate(phrases, -1):
+            last = np.arange(len(keys)) if inside is None else np.flatnonzero(inside & marks.has(keys))
+            found, index, counts = np.unique(keys[last], return_index=True, return_counts=True)
+            last = last[index]
+            if inside is None:  # a word as such
+                yield found, counts, words.start[last], words.start[last], words.text[last], np.ones(len(last), bool)
+                continue
+            first = last - n
+            start, end = words.start[first], words.end[last]
+            letters = length[last] - length[first] + words.end[first] - start
+            yield found, counts, start, end, words.text[last], end - start - letters == n
+
+    def pack(held: list[tuple[np.ndarray, ...]], texts: list[bytes], langs: list[pa.Array]) -> pa.RecordBatch:
+        keys, counts, start, end, text, plain = map(np.concatenate, zip(*held))
+        order = np.argsort(keys)
+        first = np.flatnonzero(np.diff(keys[order], prepend=~keys[order[:1]]))
+        counts = np.add.reduceat(counts[order], first)
+        index = order[first]
+        keys, data = keys[index], b"".join(texts)
+        phrases = [data[a:b] if p else b" ".join(data[a:b].split()) for a, b, p in zip(start[index].tolist(), end[index].tolist(), plain[index].tolist())]
+        named = pa.table({"bucket": (keys >> np.uint64(32)).astype(np.int64) % buckets, "lang": pa.concat_arrays(langs).take(pa.array(text[index])),
+                          "phrase": pa.array(phrases, pa.binary()), "f": counts})
+        # Phrases in alphabetical order compress to a few bytes each; none holds a line break.
+        named = named.sort_by([("bucket", "ascending"), ("lang", "ascending"), ("phrase", "ascending")])
+        groups = named.group_by(["bucket", "lang"], use_threads=False).aggregate([("f", "count")])
+        ends = np.cumsum(groups["f_count"].to_numpy()).tolist()
+        phrases, counts, out = named["phrase"].to_pylist(), named["f"].to_numpy(), []
+        for a, b in zip([0, *ends], ends):
+            text_of = b"\n".join(phrases[a:b])
+            out.append((pa.compress(text_of, "zstd", asbytes=True), len(text_of), pack_counts(counts[a:b])))
+        columns = [pa.array(c, t) for c, t in zip(zip(*out), (pa.binary(), pa.int64(), pa.binary()))]
+        return pa.RecordBatch.from_arrays([groups["bucket"].combine_chunks().cast(pa.int32()), groups["lang"].combine_chunks(), *columns],
+                                          names=["bucket", "lang", "phrases", "size", "counts"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        marks, counts, names = Marks(frequent.value), Counter(), {}
+        marks, held, texts, langs, size, rows_before = Marks(frequent.value), [], [], [], 0, 0
         for batch in batches:
-            langs, languages = batch["lang"].to_pylist(), np.asarray(batch["language"]).astype(np.uint64)
+            languages = np.asarray(batch["language"]).astype(np.uint64)
             for row, rows, words in split_words(batch["text"], _KINDS):
-                for text, n in enumerate(np.bincount(words.text, minlength=rows).tolist()):
-                    names.setdefault(langs[row + text], (langs[row + text], None))
-                    counts[langs[row + text]] += n
-                lower, start, end, text = words.data.tobytes().lower(), words.start, words.end, words.text
-                for n, (keys, inside) in enumerate(_phrase_keys(words, languages[row : row + rows])):
-                    last = np.flatnonzero(inside & marks.has(keys))
-                    found, index, times = np.unique(keys[last], return_index=True, return_counts=True)
-                    last = last[index]
-                    for key, i, c in zip(found.tolist(), last.tolist(), times.tolist()):
-                        if key not in names:
-                            names[key] = langs[row + text[i]], b" ".join([lower[start[j] : end[j]] for j in range(i - n, i + 1)])
-                        counts[key] += c
-                if len(counts) > _HELD_PHRASES:
-                    yield batch_of(counts, names)
-                    counts, names = Counter(), {}
-        if counts:
-            yield batch_of(counts, names)
+                held += [(k, c, a + size, b + size, t + rows_before, p) for k, c, a, b, t, p in found_in(words, languages[row : row + rows], marks)]
+                texts.append(words.data.tobytes().lower().replace(b"\t", b" "))
+                langs.append(batch["lang"].slice(row, rows))
+                size, rows_before = size + len(texts[-1]), rows_before + rows
+                if size > _HELD_BYTES:
+                    yield pack(held, texts, langs)
+                    held, texts, langs, size, rows_before = [], [], [], 0, 0
+        if held:
+            yield pack(held, texts, langs)
+
+    return run
+
+
+def _add_named(least: int):
+    """Per range of keys: the phrases that occur at least ``least`` times, and the number of all words."""
+
+    def run(table: pa.Table) -> pa.Table:
+        parts = []
+        for lang, phrases, size, counts in zip(*(table[c].to_pylist() for c in ("lang", "phrases", "size", "counts"))):
+            phrases = pa.array(pa.decompress(phrases, size, "zstd", asbytes=True).split(b"\n"), pa.binary()).cast(pa.string())
+            parts.append(pa.table({"lang": pa.repeat(lang, len(phrases)), "phrase": phrases, "f": unpack_counts(counts)}))
+        total = pa.concat_tables(parts).group_by(["lang", "phrase"]).aggregate([("f", "sum")]).rename_columns(["lang", "phrase", "f"])
+        return total.filter((pc.field("f") >= least) | (pc.field("phrase") == ""))
 
     return run
 
@@ -163,7 +204,7 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST) -> DataFrame:
     """Every phrase of 1 to ``MAX_WORDS`` words that a language holds at least ``least`` times.
 
     Columns: lang, phrase (lower-case words joined by spaces) and f, its number of
-    occurrences, overlapping ones included.  A row with a null phrase has the
+    occurrences, overlapping ones included.  A row with an empty phrase has the
     number of all words of a language.
     """
     spark = docs.sparkSession
@@ -173,9 +214,9 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST) -> DataFrame:
     buckets = power_of_two(size / _BUCKET_BYTES)
     bits = min(MAX_MARK_BITS, max(power_of_two(size / 16), 8 * buckets, 1 << 16))
 
-    def marked(rows: DataFrame, times: int, known: Broadcast | None = None, before: Broadcast | None = None) -> tuple[np.ndarray, int]:
-        tallies = rows.select("language", "text").mapInArrow(_tally(buckets, known, before), _TALLIES)
-        found = tallies.groupBy("bucket").applyInArrow(_mark_frequent(times, buckets, bits, known), _MARKS).collect()
+    def marked(rows: DataFrame, times: int, *counted: Broadcast) -> tuple[np.ndarray, int]:
+        tallies = rows.select("language", "text").mapInArrow(_tally(buckets, *counted), _TALLIES)
+        found = tallies.groupBy("bucket").applyInArrow(_mark_frequent(times, buckets, bits, *counted[:1]), _MARKS).collect()
         marks = np.zeros((buckets, bits // buckets // 8), np.uint8)  # bits / 8 bytes in all, however many phrases there are
         for r in found:
             marks[r["bucket"]] = np.frombuffer(r["marks"], np.uint8)
@@ -184,17 +225,12 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST) -> DataFrame:
     share = SAMPLE_PERCENT / 100
     lowered = max(2, int(least * share - (least * share) ** 0.5))
     sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(100)) < SAMPLE_PERCENT)
-    known, _ = marked(sample, min(lowered, least))
-    frequent, before = np.zeros(bits // 8, np.uint8), None
-    while True:
-        held = spark.sparkContext.broadcast(known)
-        found, new = marked(rows, least, held, before)
-        frequent |= found
-        if not new:
-            break
-        known, before = known | found, held
-    named = rows.mapInArrow(_name(spark.sparkContext.broadcast(frequent)), "lang string, phrase string, f long")
-    return named.groupBy("lang", "phrase").agg(F.sum("f").alias("f")).where((F.col("f") >= least) | F.col("phrase").isNull())
+    known = spark.sparkContext.broadcast(marked(sample, min(lowered, least))[0])
+    frequent, new = marked(rows, least, known)
+    if new:
+        frequent = frequent | marked(rows, least, known, spark.sparkContext.broadcast(frequent))[0]
+    named = rows.mapInArrow(_name(spark.sparkContext.broadcast(frequent), max(1, buckets // 8)), _NAMED)
+    return named.groupBy("bucket").applyInArrow(_add_named(least), _COUNTED)
 
 
 def collocations(docs: DataFrame, least: int = LEAST, top: int = TOP) -> DataFrame:
@@ -208,9 +244,9 @@ def collocations(docs: DataFrame, least: int = LEAST, top: int = TOP) -> DataFra
     """
     path = fresh_path(docs.sparkSession, "phrases")
     frequent_phrases(docs, least).write.parquet(path)
-    counted = docs.sparkSession.read.schema("lang string, phrase string, f long").parquet(path)
-    totals = counted.where("phrase is null").select("lang", F.col("f").alias("n"))
-    counted = counted.where("phrase is not null").withColumn("words", F.split("phrase", " "))
+    counted = docs.sparkSession.read.schema(_COUNTED).parquet(path)
+    totals = counted.where("phrase = ''").select("lang", F.col("f").alias("n"))
+    counted = counted.where("phrase != ''").withColumn("words", F.split("phrase", " "))
     longer = counted.where("size(words) > 1")
 
     cuts = longer.select("lang", "phrase", F.col("f").alias("a"), "words", F.explode(F.expr("sequence(1, size(words) - 1)")).alias("k")).selectExpr(
