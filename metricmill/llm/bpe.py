@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import ahocorasick
@@ -31,6 +31,9 @@ from metricmill.llm.segments import SegmentCache, text_blocks
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
+PAIRS_HELD = 500_000  # tested pairs of tokens kept in a worker
+
+
 def tokenizer_path(name: str = "byte_bpe_50k.json", folder: str | None = None) -> str:
     """Path of a tokenizer file in ``folder``, by default the folder that TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
@@ -52,6 +55,19 @@ def check_byte_level(spec: dict) -> None:
         raise ValueError("a byte-level tokenizer is needed, without a normalizer or a space put first")
 
 
+class _PairTable(dict):
+    """Whether two tokens can stand next to each other, worked out when first asked for; the left one is the upper half of a key."""
+
+    def __init__(self, stay_apart: Callable[[int, int], bool]):
+        self._stay_apart = stay_apart
+
+    def __missing__(self, pair: int) -> bool:
+        if len(self) > PAIRS_HELD:
+            self.clear()
+        self[pair] = found = self._stay_apart(pair >> 32, pair & 0xFFFFFFFF)
+        return found
+
+
 class BytePairCodec:
     """Encoder and decoder for one byte-level tokenizer file, given as its JSON text."""
 
@@ -84,6 +100,7 @@ class BytePairCodec:
         for token, r in rank.items():
             self._tokens.add_word(token.decode("latin-1"), r)
         self._tokens.make_automaton()
+        self._apart = _PairTable(self._stay_apart)
         self._length = [len(t) for t in self._bytes]
         self._shorter = [self._longest_prefix(t, rank) for t in self._bytes]
 
@@ -135,10 +152,10 @@ class BytePairCodec:
             longest[end + 1 - self._length[r]] = r
         out: list[int] = []
         dead: set[int] = set()  # positions from which no valid split goes on
-        at, token = 0, longest[0]
+        at, token, apart = 0, longest[0], self._apart
         while True:
             end = at + self._length[token]
-            if end not in dead and (not out or self._stay_apart(out[-1], token)):
+            if end not in dead and (not out or apart[out[-1] << 32 | token]):
                 out.append(token)
                 if end == len(word):
                     return out

@@ -38,6 +38,7 @@ class SegmentCache:
         self._size = size
         self._segments: dict[str, bytes] = {}
         self._words: dict[str, bytes] = {}
+        self._words_before: dict[str, bytes] = {}
 
     def _learn(self, segments: list[str]) -> None:
         parts = []
@@ -45,9 +46,12 @@ class SegmentCache:
             letters = s.rstrip(".,;:!?")
             parts.append((" " + letters, s[len(letters) :]) if letters.isalpha() else (" " + s, ""))
         if len(self._words) > self._size:
-            self._words = {}
-        words = self._words
-        new = list({w for pair in parts for w in pair if w not in words})
+            # Words that are still in use are taken over, so only rare ones are encoded again.
+            self._words, self._words_before = {}, self._words
+        words, before = self._words, self._words_before
+        missing = {w for pair in parts for w in pair if w not in words}
+        new = list(missing - before.keys())
+        words.update((w, before[w]) for w in missing if w in before)
         words.update(zip(new, self._encode(new)))
         self._segments.update((s, words[a] + words[b]) for s, (a, b) in zip(segments, parts))
 
