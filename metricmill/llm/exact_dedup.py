@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from metricmill.sources.tables import fresh_path
 
-BUCKET_ENTRIES = 1 << 18  # distinct texts that one owner handles
+BUCKET_ENTRIES = 1 << 15  # keys that one owner handles
 FIRST_DEPTH = 4
 MAX_DEPTH = 16  # so the directory has 65,536 buckets at most
 
