@@ -19,11 +19,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import analysis, backtests, checks, drivers, faults, history, incremental, medallion, profiles, sketches, steps
-from .sources import landing
-from .sources.raw import read_raw
-from .sources.tables import write_table
-from .specs import FEEDS
+from metricmill.plans import analysis, backtests, checks, drivers, faults, history, incremental, medallion, profiles, sketches, steps
+from metricmill.sources import landing
+from metricmill.sources.raw import read_raw
+from metricmill.sources.tables import write_table
+from metricmill.specs import FEEDS
 
 _MODULES = (analysis, backtests, checks, drivers, faults, history, incremental, landing, medallion, profiles, sketches, steps)
 
