@@ -22,6 +22,8 @@ SEGMENT = 65_536  # bytes of an HTTP message in one record
 CHUNK = 16_384  # bytes in a chunk of the transfer framing
 RECORDS_PER_FILE = 1_000  # so an archive stays under 70 MB before compression
 LEAST_REVISIT = 100  # bytes; smaller payloads are archived each time
+PAGES_AT_ONCE = 500  # handed to a Python worker together, as pages can be large
+_BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nTransfer-Encoding: chunked\r\n\r\n"
 
 _FIELDS = "record_id string, type string, refers_to string, digest string, number int, total long, message binary"
@@ -109,7 +111,14 @@ def write_archives(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00
     found = rows.join(repeated, "digest", "left").select("page_id", "url", "html", "digest", "first_id")
     # The writer ends every line with what ends every record.
     out = found.mapInArrow(run, "value string").write.option("lineSep", "\r\n\r\n")
-    out.option("maxRecordsPerFile", RECORDS_PER_FILE).option("compression", "gzip").text(path)
+    out = out.option("maxRecordsPerFile", RECORDS_PER_FILE).option("compression", "gzip")
+    conf = pages.sparkSession.conf
+    before = conf.get(_BATCH_ROWS)
+    conf.set(_BATCH_ROWS, str(min(int(before), PAGES_AT_ONCE)))
+    try:
+        out.text(path)
+    finally:
+        conf.set(_BATCH_ROWS, before)
 
 
 def parse(archive: bytes) -> Iterator[dict[str, object]]:
