@@ -26,7 +26,7 @@ from metricmill.llm.bpe import byte_of_char, check_byte_level
 from metricmill.llm.packing import pack, unpack
 from metricmill.llm.segments import SegmentCache, text_blocks
 
-CACHE_SIZE = 1_000_000  # segments and words whose ids a worker keeps
+CACHE_SIZE = 500_000  # segments, and twice as many words, whose ids a worker keeps
 PAGE_CHARS = 2_000_000  # text in a page; a longer document has a page of its own
 PAGE_SCHEMA = (
     "shard int, page int, first long, n_ids long, doc_ids array<long>, lengths array<long>, "
