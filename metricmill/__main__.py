@@ -19,13 +19,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from metricmill.plans import analysis, backtests, checks, drivers, faults, history, incremental, medallion, profiles, sketches, steps
+from metricmill.plans import analysis, backtests, checks, drill, drivers, faults, history, incremental, levels, medallion, profiles, sketches, steps
 from metricmill.sources import landing
 from metricmill.sources.raw import read_raw
 from metricmill.sources.tables import write_table
 from metricmill.specs import FEEDS
 
-_MODULES = (analysis, backtests, checks, drivers, faults, history, incremental, landing, medallion, profiles, sketches, steps)
+_MODULES = (analysis, backtests, checks, drill, drivers, faults, history, incremental, landing, levels, medallion, profiles, sketches, steps)
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:

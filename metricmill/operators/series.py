@@ -51,13 +51,14 @@ def trailing_baseline(long: DataFrame, length: int = 9, gap: int = 1) -> DataFra
     )
 
 
+def is_drop(ratio: float = 0.85) -> Column:
+    """True where a value is strictly below ``ratio`` times its baseline; NULL where either is unknown."""
+    return F.col("value") < F.lit(ratio) * F.col("baseline")
+
+
 def detect_drops(baselined: DataFrame, ratio: float = 0.85) -> DataFrame:
     """Rows strictly below ``ratio`` times their baseline; rises are never flagged."""
-    flagged = baselined.where(
-        F.col("value").isNotNull() & F.col("baseline").isNotNull()
-        & (F.col("value") < F.lit(ratio) * F.col("baseline"))
-    )
-    return flagged.withColumn("ratio_to_baseline", F.try_divide(F.col("value"), F.col("baseline")))
+    return baselined.where(is_drop(ratio)).withColumn("ratio_to_baseline", F.try_divide(F.col("value"), F.col("baseline")))
 
 
 def day_over_day(long: DataFrame) -> DataFrame:
@@ -220,6 +221,7 @@ __all__ = [
     "detect_drops",
     "ewma",
     "forecast",
+    "is_drop",
     "ordered_series",
     "trailing_baseline",
     "trend_fit",

@@ -198,7 +198,7 @@ SELECT *, events / sum(events) OVER (PARTITION BY unit_id, month) AS share FROM
 _U = "(('0x' || substr(md5({salt} || '|' || {key}), 1, 8))::BIGINT / 4294967296.0)"
 
 
-def _u(salt: str, key: str) -> str:
+def unit_draw_sql(salt: str, key: str) -> str:
     return _U.format(salt=salt, key=key)
 
 
@@ -207,15 +207,15 @@ _SALES_FACT = with_layers((SALES,), gold=True)
 
 INJECT_NULLS_SQL = _SALES_FACT + f"""
 SELECT unit_id, date,
-       CASE WHEN {_u("'null:orders'", _KEY)} >= 0.01 THEN orders END AS orders,
-       CASE WHEN {_u("'null:revenue'", _KEY)} >= 0.01 THEN revenue END AS revenue
+       CASE WHEN {unit_draw_sql("'null:orders'", _KEY)} >= 0.01 THEN orders END AS orders,
+       CASE WHEN {unit_draw_sql("'null:revenue'", _KEY)} >= 0.01 THEN revenue END AS revenue
 FROM fact_sales_daily WHERE date IS NOT NULL
 """
 
 INJECT_DUPLICATES_SQL = (
     INJECT_NULLS_SQL.rstrip().replace("\nSELECT unit_id, date,\n", "\n, nulled AS (SELECT unit_id, date,\n", 1)
     + f""")
-, drawn AS (SELECT *, {_u("'dup'", _KEY)} AS u, {_KEY} AS k FROM nulled)
+, drawn AS (SELECT *, {unit_draw_sql("'dup'", _KEY)} AS u, {_KEY} AS k FROM nulled)
 , pick AS (SELECT * FROM drawn WHERE u < 0.005
            UNION ALL
            SELECT * FROM (SELECT * FROM drawn ORDER BY u, k LIMIT 1) WHERE NOT EXISTS (SELECT 1 FROM drawn WHERE u < 0.005))
@@ -231,8 +231,8 @@ INJECT_LATE_ARRIVALS_SQL = (
     INJECT_DUPLICATES_SQL.rstrip().replace("\nSELECT unit_id, date, orders, revenue, 0 AS copy FROM nulled",
                                            "\n, duped AS (SELECT unit_id, date, orders, revenue, 0 AS copy FROM nulled", 1)
     + f""")
-SELECT *, CASE WHEN {_u("'late'", _K2)} < 0.02
-               THEN CAST(date + CAST(1 + floor(5 * {_u("'delay'", _K2)}) AS INTEGER) AS DATE) ELSE date END AS ingestion_date
+SELECT *, CASE WHEN {unit_draw_sql("'late'", _K2)} < 0.02
+               THEN CAST(date + CAST(1 + floor(5 * {unit_draw_sql("'delay'", _K2)}) AS INTEGER) AS DATE) ELSE date END AS ingestion_date
 FROM duped
 """
 )
@@ -256,7 +256,7 @@ _ROW_KEY = ("concat_ws('|', coalesce(CAST(unit_id AS VARCHAR), ''), coalesce(dat
             "coalesce(revenue, ''), coalesce(ingestion_date, ''), coalesce(strftime(batch_date, '%Y-%m-%d'), ''), "
             "coalesce(CAST(file_id AS VARCHAR), ''))")
 
-AUDIT_SAMPLE_SQL = f"SELECT * FROM raw_sales WHERE {_u(chr(39) + 'audit' + chr(39), _ROW_KEY)} < 0.001"
+AUDIT_SAMPLE_SQL = f"SELECT * FROM raw_sales WHERE {unit_draw_sql(chr(39) + 'audit' + chr(39), _ROW_KEY)} < 0.001"
 
 COMPLETE_ROWS_SQL = with_layers((SALES,)) + "SELECT * FROM bronze_sales WHERE orders IS NOT NULL AND revenue IS NOT NULL"
 

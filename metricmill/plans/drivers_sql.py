@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from ..specs import FIXED_METRICS
+from ..specs import DAILY_FEEDS, FIXED_METRICS
 from .medallion_sql import METRIC_LAYERS_SQL
 
 _LAYERS = METRIC_LAYERS_SQL.rstrip() + ",\n"
@@ -36,4 +36,24 @@ SELECT unit_id, metric_name, CAST(count(*) AS INTEGER) AS days_counted, avg(actu
 FROM days GROUP BY unit_id, metric_name
 """
 
-__all__ = ["BUSINESS_DROP_DRIVERS_SQL", "INCIDENT_IMPACT_SQL"]
+_REPORTED = " UNION ALL ".join(
+    f"SELECT unit_id, date, '{metric}' AS metric_name, CAST({c} AS DOUBLE) AS value FROM {s.silver_table} WHERE date IS NOT NULL AND NOT {c}_was_missing"
+    for s in DAILY_FEEDS for c, metric in s.metrics.items())
+
+EVENT_EFFECTS_SQL = _LAYERS + f"""
+relative AS (SELECT unit_id, date, metric_name, value / avg(value) OVER w AS x FROM ({_REPORTED})
+             WINDOW w AS (PARTITION BY unit_id, metric_name, dayofweek(date)) QUALIFY avg(value) OVER w != 0),
+logged AS (SELECT DISTINCT unit_id, date, event_type, true AS here FROM silver_ops_events WHERE date IS NOT NULL),
+span AS (SELECT min(date) AS first, max(date) AS last FROM logged),
+lags AS (SELECT CAST(unnest(range(-3, 8)) AS INTEGER) AS lag_days),
+paired AS (SELECT t.event_type, r.metric_name, l.lag_days, r.x, e.here IS NOT NULL AS hit
+           FROM relative r CROSS JOIN lags l CROSS JOIN (SELECT DISTINCT event_type FROM logged) t
+           JOIN span ON r.date - l.lag_days BETWEEN span.first AND span.last
+           LEFT JOIN logged e ON e.unit_id = r.unit_id AND e.event_type = t.event_type AND e.date = r.date - l.lag_days)
+SELECT event_type, metric_name, lag_days, count(*) FILTER (hit) AS rows_with, avg(x) FILTER (hit) AS mean_with,
+       count(*) FILTER (NOT hit) AS rows_without, avg(x) FILTER (NOT hit) AS mean_without,
+       sqrt(var_samp(x) FILTER (hit) / count(*) FILTER (hit) + var_samp(x) FILTER (NOT hit) / count(*) FILTER (NOT hit)) AS std_error
+FROM paired GROUP BY event_type, metric_name, lag_days HAVING count(*) FILTER (hit) > 0
+"""
+
+__all__ = ["BUSINESS_DROP_DRIVERS_SQL", "EVENT_EFFECTS_SQL", "INCIDENT_IMPACT_SQL"]

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Sequence
+from datetime import date, timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators.cleaning import survivor_order
 from ..operators.reshape import union_all
-from ..specs import DAILY_FEEDS, FeedSpec
+from ..specs import ADDITIVE_METRICS, DAILY_FEEDS, FeedSpec
 from .layers import layers_for
 
 
@@ -44,4 +47,44 @@ def metric_value_history(spark: SparkSession, root: str) -> DataFrame:
     return union_all([value_versions(layers.bronze(s), s) for s in DAILY_FEEDS])
 
 
-__all__ = ["known_rows", "metric_value_history", "value_versions"]
+TODAY = date(2025, 12, 31)
+RECENT_DAYS = 7    # days whose totals are estimated, today included
+LEARNED_DAYS = 28  # days before them, from which the usual share of arrived values is taken
+
+
+def nowcast(versions: DataFrame, metrics: Sequence[str], today: date = TODAY) -> DataFrame:
+    """Totals of the latest days as known ``today``, divided by the share that had usually arrived at their age.
+
+    ``versions`` are the values known of each unit and day with the batches between
+    which they held (:func:`value_versions`), so one pass gives every day's total as
+    of any batch.  Only the totals, a row per metric and day, are compared further.
+    """
+    def total(as_of: Column) -> Column:
+        held = (F.col("valid_from") <= as_of) & (F.col("valid_to").isNull() | (F.col("valid_to") > as_of))
+        return F.coalesce(F.sum(F.when(held, F.col("value"))), F.lit(0.0))
+
+    ages, recent = range(RECENT_DAYS), today - timedelta(days=RECENT_DAYS - 1)
+    first = recent - timedelta(days=LEARNED_DAYS)
+    final = F.coalesce(F.sum(F.when(F.col("valid_to").isNull(), F.col("value"))), F.lit(0.0))
+    by_day = versions.where(F.col("date").between(F.lit(first), F.lit(today)) & F.col("metric_name").isin(*metrics)).groupBy("metric_name", "date").agg(
+        total(F.lit(today)).alias("known_total"), final.alias("final_total"), *[total(F.date_add("date", a)).alias(f"at_{a}") for a in ages])
+    share = F.array(*[F.struct(F.lit(a).alias("age_days"), F.try_divide(F.sum(f"at_{a}"), F.sum("known_total")).alias("arrived_share")) for a in ages])
+    shares = by_day.where(F.col("date") < F.lit(recent)).groupBy("metric_name").agg(share.alias("s")).select("metric_name", F.inline("s"))
+    wanted = versions.sparkSession.createDataFrame(
+        [(m, today - timedelta(days=a), a) for m in metrics for a in ages], "metric_name string, date date, age_days int")
+    found = wanted.join(by_day.select("metric_name", "date", "known_total", "final_total"), ["metric_name", "date"], "left")
+    known = F.coalesce("known_total", F.lit(0.0))
+    return found.join(shares, ["metric_name", "age_days"], "left").select(
+        "metric_name", "date", "age_days", known.alias("known_total"), "arrived_share",
+        F.try_divide(known, F.col("arrived_share")).alias("estimate"), F.coalesce("final_total", F.lit(0.0)).alias("final_total"))
+
+
+def recent_totals_nowcast(spark: SparkSession, root: str, today: date = TODAY) -> DataFrame:
+    """What the business totals of the latest days will be once late rows have arrived, beside what they came to."""
+    layers = layers_for(spark, root)
+    described = F.col("date").between(F.lit(today - timedelta(days=RECENT_DAYS + LEARNED_DAYS - 1)), F.lit(today))
+    feeds = [s for s in DAILY_FEEDS if set(s.metrics.values()) & set(ADDITIVE_METRICS)]
+    return nowcast(union_all([value_versions(layers.bronze(s).where(described), s) for s in feeds]), ADDITIVE_METRICS, today)
+
+
+__all__ = ["known_rows", "metric_value_history", "nowcast", "recent_totals_nowcast", "value_versions"]

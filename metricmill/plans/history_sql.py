@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from ..specs import DAILY_FEEDS
+from ..specs import ADDITIVE_METRICS, APP_PERFORMANCE, DAILY_FEEDS
 from .medallion_sql import with_layers
 
 _KNOWN = ", ".join(
@@ -30,4 +30,29 @@ SELECT unit_id, date, metric_name, CAST(row_number() OVER w AS INTEGER) AS versi
 FROM changes WINDOW w AS (PARTITION BY unit_id, date, metric_name ORDER BY landed)
 """
 
-__all__ = ["METRIC_VALUE_HISTORY_SQL"]
+_ADDING_UP = [s for s in DAILY_FEEDS if s is not APP_PERFORMANCE]
+_AS_OF = " UNION ALL ".join(
+    f"""SELECT '{metric}' AS metric_name, date, as_of, CAST({c} AS DOUBLE) AS value FROM (
+  SELECT a.date, a.as_of, r.{c}, row_number() OVER (PARTITION BY r.unit_id, a.date, a.as_of ORDER BY r.ingestion_date DESC NULLS LAST, r.batch_date DESC,
+         {', '.join(f'r.{m} DESC NULLS LAST' for m in s.measure_names)}) AS place
+  FROM asked a JOIN {s.bronze_table} r ON r.date = a.date AND r.batch_date <= a.as_of) WHERE place = 1"""
+    for s in _ADDING_UP for c, metric in s.metrics.items())
+
+RECENT_TOTALS_NOWCAST_SQL = with_layers(tuple(_ADDING_UP)).rstrip() + f""",
+days AS (SELECT CAST(unnest(range(DATE '2025-11-27', DATE '2026-01-01', INTERVAL 1 DAY)) AS DATE) AS date),
+asked AS (SELECT date, date + CAST(unnest(range(7)) AS INTEGER) AS as_of FROM days
+          UNION SELECT date, DATE '2025-12-31' FROM days UNION SELECT date, DATE '9999-12-31' FROM days),
+metrics AS (SELECT unnest({list(ADDITIVE_METRICS)}) AS metric_name),
+found AS (SELECT metric_name, date, as_of, sum(value) AS total FROM ({_AS_OF}) GROUP BY ALL),
+totals AS (SELECT m.metric_name, a.date, a.as_of, coalesce(f.total, 0) AS total
+           FROM metrics m CROSS JOIN asked a LEFT JOIN found f ON f.metric_name = m.metric_name AND f.date = a.date AND f.as_of = a.as_of),
+shares AS (SELECT e.metric_name, CAST(e.as_of - e.date AS INTEGER) AS age_days, sum(e.total) / nullif(sum(k.total), 0) AS arrived_share
+           FROM totals e JOIN totals k ON k.metric_name = e.metric_name AND k.date = e.date AND k.as_of = DATE '2025-12-31'
+           WHERE e.date < DATE '2025-12-25' AND e.as_of - e.date < 7 GROUP BY ALL)
+SELECT k.metric_name, k.date, s.age_days, k.total AS known_total, s.arrived_share, k.total / nullif(s.arrived_share, 0) AS estimate, f.total AS final_total
+FROM totals k JOIN totals f ON f.metric_name = k.metric_name AND f.date = k.date AND f.as_of = DATE '9999-12-31'
+JOIN shares s ON s.metric_name = k.metric_name AND s.age_days = DATE '2025-12-31' - k.date
+WHERE k.as_of = DATE '2025-12-31' AND k.date >= DATE '2025-12-25'
+"""
+
+__all__ = ["METRIC_VALUE_HISTORY_SQL", "RECENT_TOTALS_NOWCAST_SQL"]

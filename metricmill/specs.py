@@ -133,6 +133,8 @@ BY_NAME: dict[str, FeedSpec] = {s.feed: s for s in FEEDS}
 
 # The nine fixed metrics of the long table, in feed order.
 FIXED_METRICS: tuple[str, ...] = tuple(m for s in DAILY_FEEDS for m in s.metrics.values())
+# Those that add up across units; response times and error rates don't.
+ADDITIVE_METRICS: tuple[str, ...] = tuple(m for m in FIXED_METRICS if m not in APP_PERFORMANCE.metrics.values())
 
 # Event types the operations log is expected to carry.
 KNOWN_EVENT_TYPES: tuple[str, ...] = ("deploy", "incident", "config_change", "scheduled_maintenance")
@@ -148,6 +150,7 @@ def spec(feed: str) -> FeedSpec:
 
 
 __all__ = [
+    "ADDITIVE_METRICS",
     "APP_PERFORMANCE",
     "CUSTOMERS",
     "DAILY_FEEDS",
