@@ -193,15 +193,39 @@ def _links(rows: DataFrame, kind: str, min_percent: int) -> DataFrame:
     return rows.select("group", "id", "value").mapInArrow(run, "a long, b long")
 
 
-def _in_blocks(rows: DataFrame, group: str, blocks: Column) -> DataFrame:
-    """Rows with a ``group`` that holds two of the ``blocks`` of the old one; each pair of blocks meets once."""
-    own = F.pmod(F.xxhash64("id"), F.col("blocks"))
-    pair = F.struct(F.least("own", "other"), F.greatest("own", "other"))
-    dealt = rows.withColumn("blocks", blocks.cast("long")).withColumn("own", own)
-    dealt = dealt.withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)")))
-    # Two blocks hold the links inside each of them too, so a block needs no pair with itself unless it is alone.
-    dealt = dealt.where("blocks = 1 or own != other").withColumn("group", F.xxhash64(group, pair))
-    return dealt.repartition("group").sortWithinPartitions("group", "id")
+def _dealt(rows: DataFrame, *spot: str) -> DataFrame:
+    """Rows of the same group and spot together, ordered by id."""
+    return rows.withColumn("group", F.xxhash64("group", *spot)).repartition("group").sortWithinPartitions("group", "id")
+
+
+def _group_links(members: DataFrame, sizes: DataFrame, capacity: int, kind: str, min_percent: int) -> DataFrame:
+    """Links that connect what is similar in each group.
+
+    ``members`` has group, id, value and weight, and of ``sizes``, a row per group, the
+    whole weight ``n`` and smallest id ``least``.  Groups heavier than ``capacity`` are dealt into
+    blocks.  The smallest id visits every block, and what it reaches there needs no
+    comparison across blocks.  Only rows that it doesn't reach are compared with all
+    others, so a group of copies costs about as much as it has members.
+    """
+    rows = members.withColumn("blocks", F.ceil(F.col("n") / capacity).cast("long"))
+    rows = rows.withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")))
+    every_block = F.expr("sequence(0L, blocks - 1)")
+    spots = F.when(F.col("id") == F.col("least"), every_block).otherwise(F.array("block"))
+    links = _written(_links(_dealt(rows.withColumn("block", F.explode(spots)), "block"), kind, min_percent).distinct(), "links")
+    if sizes.where(F.col("n") > capacity).isEmpty():
+        return links
+
+    # A block starts with its smallest id, so all that the group's smallest one reaches is linked with it directly.
+    reached = links.select(F.col("a").alias("least"), F.col("b").alias("id"), F.lit(True).alias("reached"))
+    large = rows.where("blocks > 1").join(reached, ["least", "id"], "left").withColumn("apart", F.col("reached").isNull() & (F.col("id") != F.col("least")))
+    parts = F.ceil(F.sum("weight") / capacity).cast("long")
+    large = large.join(large.where("apart").groupBy("group").agg(parts.alias("parts")), "group")
+    # Part p of the rows left apart meets block b of all rows at the spot (p, b).
+    part = F.pmod(F.xxhash64("id"), F.col("parts"))
+    as_any = F.transform(F.expr("sequence(0L, parts - 1)"), lambda p: F.struct(p.alias("part"), F.col("block").alias("block")))
+    as_apart = F.transform(every_block, lambda b: F.struct(part.alias("part"), b.alias("block")))
+    spots = F.when(F.col("apart"), F.array_union(as_any, as_apart)).otherwise(as_any)
+    return links.unionByName(_links(_dealt(large.withColumn("spot", F.explode(spots)), "spot"), kind, min_percent))
 
 
 def _described(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
@@ -252,20 +276,18 @@ def find_groups(docs: DataFrame, min_percent: int = MIN_PERCENT) -> DataFrame:
     )
     sets = _written(sets.withColumn("id", F.monotonically_increasing_id()), "shingle-sets")
 
-    spots = sets.select("id", F.explode("bands").alias("band"))
-    shared = spots.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
-    members = spots.join(shared, "band").join(sets.select("id", F.col("signature").alias("value")), "id")
-    likely = _links(_in_blocks(members, "band", F.ceil(F.col("n") / BLOCK_ROWS)), "signature", min_percent).distinct()
+    spots = sets.select("id", F.explode("bands").alias("group"))
+    shared = _written(spots.groupBy("group").agg(F.count("*").alias("n"), F.min("id").alias("least")).where("n > 1"), "shared-bands")
+    members = spots.join(shared, "group").join(sets.select("id", F.col("signature").alias("value")), "id")
+    likely = _group_links(members.withColumn("weight", F.lit(1)), shared, BLOCK_ROWS, "signature", min_percent).distinct()
     groups = _written(components(_written(likely, "likely-links")), "likely-groups")
 
     # Groups are far smaller than the corpus; only their texts are read again.
-    members = groups.join(sets.select("id", "first", "n_shingles"), "id")
-    sizes = members.groupBy("component").agg(F.sum("n_shingles").alias("n"))
-    members = members.join(sizes, "component").select("id", "component", "n", "first")
+    members = groups.join(sets.select("id", "first", F.col("n_shingles").alias("weight")), "id").withColumnRenamed("component", "group")
+    sizes = _written(members.groupBy("group").agg(F.sum("weight").alias("n"), F.min("id").alias("least")), "group-sizes")
     same = (F.col("text_key") == F.col("first.text_key")) & F.col("doc_id").eqNullSafe(F.col("first.doc_id"))
-    candidates = texts.join(members, same).select("id", F.col("text").alias("value"), "component", "n")
-    sure = _links(_in_blocks(candidates, "component", F.ceil(F.col("n") / BLOCK_SHINGLES)), "sets", min_percent)
-    found = components(_written(sure, "links"))
+    candidates = texts.join(members.join(sizes, "group"), same).select("group", "id", F.col("text").alias("value"), "weight", "n", "least")
+    found = components(_written(_group_links(candidates, sizes, BLOCK_SHINGLES, "sets", min_percent), "links"))
 
     least = found.join(sets.select("id", "first"), "id").groupBy("component").agg(F.min("first").alias("least"))
     linked = found.join(least, "component").select("id", "least")

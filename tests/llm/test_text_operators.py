@@ -88,6 +88,23 @@ def test_large_near_groups_are_dealt_out(docs, monkeypatch):
     assert {r["doc_id"]: r["component_id"] for r in near_dedup.find_groups(docs).collect()} == want
 
 
+def test_links_across_blocks_are_kept(spark, monkeypatch):
+    """A made-up chain, each text similar to its neighbours only, between copies of one text with a word changed."""
+    rng = random.Random(12)
+    words = [f"w{i}" for i in range(400)]
+    base = [f"b{i}" for i in range(90)]
+    texts = [" ".join(words[i * 6 : i * 6 + 120]) for i in range(40)] + [" ".join(f"c{k}" if k == i else w for k, w in enumerate(base)) for i in range(40)]
+    texts += [prose(rng, 60) for _ in range(10)]
+    rng.shuffle(texts)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    groups = lambda: {r["doc_id"]: r["component_id"] for r in near_dedup.find_groups(docs).collect()}
+    want = groups()
+    assert len(set(want.values())) == 12
+    monkeypatch.setattr(near_dedup, "BLOCK_ROWS", 5)
+    monkeypatch.setattr(near_dedup, "BLOCK_SHINGLES", 700)
+    assert groups() == want
+
+
 def test_license_notices(spark):
     notice = next(iter(license_scan.NOTICES))
     changed = notice.replace("copy of", "copy made of")
