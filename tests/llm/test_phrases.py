@@ -55,3 +55,11 @@ def test_phrases_equal_those_from_a_full_count(spark, monkeypatch, sample, least
 
 def test_empty_table(spark):
     assert phrases.collocations(spark.createDataFrame([], "doc_id long, text string, lang string")).count() == 0
+
+
+def test_texts_without_words(spark):
+    rows = [(1, "...", "en"), (2, None, "de"), (3, " ", None)]  # made up for this test
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert phrases.collocations(docs).count() == 0
+    some = docs.unionByName(spark.createDataFrame([(4, "a b. " * 30, "en")], docs.schema))  # in a partition of its own
+    assert [tuple(r) for r in phrases.collocations(some).collect()] == [("en", 1, "a b", 30, 30, 30, 60, 1_000_000)]
