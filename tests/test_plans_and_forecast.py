@@ -10,7 +10,7 @@ import pytest
 
 from metricmill.operators import series
 from metricmill.operators.reshape import category_metrics
-from metricmill.plans import analysis, checks, faults, profiles, sketches
+from metricmill.plans import analysis, checks, drivers, faults, profiles, sketches
 
 JOBS = [
     analysis.detect_metric_drop, analysis.drops_with_ops_context, analysis.incident_episodes,
@@ -119,3 +119,10 @@ def test_forecast_starts_after_the_data(spark, small_root):
     out = analysis.metric_forecast(spark, small_root).select("metric_name", "date").distinct().collect()
     assert min(r["date"] for r in out) == dt.date(2026, 1, 1)
     assert any(r["metric_name"].startswith("ops_events_") for r in out)
+
+
+@pytest.mark.parametrize("job,joins", [(drivers.revenue_driver_model, 4)])
+def test_feeds_are_not_broadcast_to_each_other(spark, small_root, job, joins):
+    plan = job(spark, small_root)._jdf.queryExecution().executedPlan().toString()
+    by_day = [line for line in plan.splitlines() if "Join [unit_id" in line and ", date" in line]
+    assert len(by_day) == joins and all("SortMergeJoin" in line for line in by_day)
