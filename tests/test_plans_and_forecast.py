@@ -121,7 +121,7 @@ def test_forecast_starts_after_the_data(spark, small_root):
     assert any(r["metric_name"].startswith("ops_events_") for r in out)
 
 
-@pytest.mark.parametrize("job,joins", [(drivers.revenue_driver_model, 4)])
+@pytest.mark.parametrize("job,joins", [(drivers.revenue_driver_model, 4), (drivers.event_effects, 1)])
 def test_feeds_are_not_broadcast_to_each_other(spark, small_root, job, joins):
     plan = job(spark, small_root)._jdf.queryExecution().executedPlan().toString()
     by_day = [line for line in plan.splitlines() if "Join [unit_id" in line and ", date" in line]
