@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -79,6 +81,23 @@ def test_silver_restatement_goes_on_after_a_stop(spark, small_root, tmp_path, mo
     assert_close(rows_of_spark(incremental.read_kept(table, SALES)), rows_of_spark(clean(bronze, SALES)))
 
 
+def test_late_rows_do_not_rewrite_their_day(spark, tmp_path, monkeypatch):
+    # Made-up rows: a day of 50 units, then one late correction of it with each of four batches.
+    rows = [(u, "2025-03-01", str(u), "1.5", "2025-03-01", "2025-03-01", 1) for u in range(50)]
+    rows += [(k, "2025-03-01", "900", None, f"2025-03-0{k}", f"2025-03-0{k}", k) for k in range(2, 6)]
+    raw = spark.createDataFrame(rows, "unit_id long, date string, orders string, revenue string, ingestion_date string, batch_date string, file_id long")
+    bronze = type_feed(raw.withColumn("batch_date", F.to_date("batch_date")), SALES).cache()
+    want = rows_of_spark(clean(bronze, SALES))
+    table = incremental.restate_silver(spark, bronze, SALES, str(tmp_path / "late"))
+    assert table.read().count() == 54
+    assert spark.read.option("recursiveFileLookup", "true").parquet(*map(str, (tmp_path / "late").glob("version=*"))).count() == 54
+    assert_close(rows_of_spark(incremental.read_kept(table, SALES)), want)
+    monkeypatch.setattr(incremental, "MAX_PIECES", 2)
+    table = incremental.restate_silver(spark, bronze, SALES, str(tmp_path / "merged"))
+    assert table.pieces(date(2025, 3, 1)) <= 2 and table.read().count() < 54
+    assert_close(rows_of_spark(incremental.read_kept(table, SALES)), want)
+
+
 def test_daily_refresh_returns_long_table(spark, small_root, con):
     assert_same_rows(incremental.daily_metrics_refresh(spark, small_root), con, FACT_METRIC_DAILY_SQL)
 
