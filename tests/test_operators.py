@@ -190,6 +190,14 @@ def test_ewma_recurrence(spark):
     assert got[4] == pytest.approx(0.2 * 30 + 0.8 * (0.2 * 20 + 0.8 * 10))
 
 
+def test_typing_tests_each_pattern_once(spark):
+    rows = spark.createDataFrame([("\t 7.0 ",), ("8",), (" \t",), ("1e999",)], "t string")
+    typed = rows.select(parse_int("t").alias("i"), parse_double("t").alias("d"))
+    assert [tuple(r) for r in typed.collect()] == [(7, 7.0), (8, 8.0), (None, None), (None, None)]
+    plan = typed._jdf.queryExecution().analyzed().toString()
+    assert plan.count("RLIKE") == 2 and "regexp_extract" not in plan
+
+
 def test_calendar_and_spine(spark):
     row = spark.createDataFrame([(D(2025, 1, 5),)], "date date").withColumns(calendar_columns()).first()
     assert (row.year, row.month, row.quarter, row.day_of_week, row.day_name, row.is_weekend) == (
