@@ -99,27 +99,35 @@ def day_index(d: Column | str, origin: date) -> Column:
     return F.datediff(c, F.lit(origin)).cast("double")
 
 
-def trend_fit(long: DataFrame, origin: date = date(2025, 1, 1)) -> DataFrame:
-    """Ordinary least-squares line ``value = intercept + slope * days since origin`` per series.
-
-    Built from population covariance and variances, aggregates that Spark
-    merges across partitions in a numerically stable way.  NULL when fewer
-    than two rows or all x are equal; r2 NULL when all y are equal.
-    """
-    present = dated(long).where(F.col("value").isNotNull()).withColumn("_x", day_index("date", origin))
-    agg = present.groupBy(*SERIES).agg(
+def _line_aggregates() -> list[Column]:
+    return [
         F.count("*").alias("n"),
         F.covar_pop("_x", "value").alias("_cxy"),
         F.var_pop("_x").alias("_vx"),
         F.var_pop("value").alias("_vy"),
         F.avg("_x").alias("_mx"),
         F.avg("value").alias("_my"),
-    )
+    ]
+
+
+def _line() -> list[Column]:
+    """Slope, intercept and r2 from the aggregates of a series."""
     ok = (F.col("n") >= 2) & (F.col("_vx") > 0)
     slope = F.when(ok, F.col("_cxy") / F.col("_vx"))
     intercept = F.when(ok, F.col("_my") - F.col("_cxy") / F.col("_vx") * F.col("_mx"))
     r2 = F.when(ok & (F.col("_vy") > 0), F.col("_cxy") * F.col("_cxy") / (F.col("_vx") * F.col("_vy")))
-    return agg.select(*SERIES, "n", slope.alias("slope"), intercept.alias("intercept"), r2.alias("r2"))
+    return [slope.alias("slope"), intercept.alias("intercept"), r2.alias("r2")]
+
+
+def trend_fit(long: DataFrame, origin: date = date(2025, 1, 1)) -> DataFrame:
+    """Ordinary least-squares line ``value = intercept + slope * days since origin`` per series.
+
+    Built from population covariance and variances, aggregates that Spark
+    merges across partitions in a numerically stable way.  NULL when fewer
+    than two rows or all x are equal; r2 NULL when all y are equal.
+    """
+    present = dated(long).where(F.col("value").isNotNull()).withColumn("_x", day_index("date", origin))
+    return present.groupBy(*SERIES).agg(*_line_aggregates()).select(*SERIES, "n", *_line())
 
 
 def _ewma_group(alpha: float):
@@ -150,52 +158,59 @@ def ewma(long: DataFrame, alpha: float = 0.2) -> DataFrame:
     )
 
 
+def _with_median(rows: DataFrame, col: str, name: str) -> DataFrame:
+    """Each row with the exact median of ``col`` over its series: the mean of the one or two middle values."""
+    w = Window.partitionBy(*SERIES).orderBy(col)
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    off_middle = F.abs(2 * F.row_number().over(w) - F.count(F.lit(1)).over(whole) - 1)
+    return rows.withColumn("_off", off_middle).withColumn(
+        name, F.avg(F.when(F.col("_off") <= 1, F.col(col))).over(whole)).drop("_off")
+
+
 def winsorize(long: DataFrame, sigmas: float = 5.0) -> DataFrame:
     """Clip each series' values to its median +/- ``sigmas`` robust standard deviations.
 
     The robust deviation is 1.4826 x the median absolute deviation, both
     exact per series (a series holds at most one row per day).  Junk values
     and incident spikes then no longer pull a fitted trend or weekday factor;
-    a series with zero deviation is left as it is.
+    a series with zero deviation is left as it is.  Both medians are windows
+    over the series, so the rows are read and shuffled once.
     """
-    present = dated(long).where(F.col("value").isNotNull())
-    med = present.groupBy(*SERIES).agg(F.median("value").alias("_med"))
-    dev = present.join(med, list(SERIES)).withColumn("_ad", F.abs(F.col("value") - F.col("_med")))
-    mad = dev.groupBy(*SERIES).agg(F.median("_ad").alias("_mad"))
+    present = dated(long).where(F.col("value").isNotNull()).select("unit_id", "date", "metric_name", "value")
+    dev = _with_median(present, "value", "_med").withColumn("_ad", F.abs(F.col("value") - F.col("_med")))
     band = F.lit(sigmas * 1.4826) * F.col("_mad")
     clipped = F.when(F.col("_mad") > 0, F.least(F.greatest(F.col("value"), F.col("_med") - band),
                                                  F.col("_med") + band)).otherwise(F.col("value"))
-    return dev.join(mad, list(SERIES)).select("unit_id", "date", "metric_name", clipped.alias("value"))
+    return _with_median(dev, "_ad", "_mad").select("unit_id", "date", "metric_name", clipped.alias("value"))
 
 
 def forecast(long: DataFrame, horizon: int = 14, origin: date = date(2025, 1, 1), sigmas: float | None = 5.0,
              after: date | None = None) -> DataFrame:
     """Linear trend times weekday factor, for ``horizon`` days after ``after``, or else after each series' last date.
 
-    forecast = (intercept + slope * x) * factor(day of week), with the factor
-    from :func:`weekday_profile` (1 when unknown).  With ``sigmas`` the series
+    forecast = (intercept + slope * x) * factor(day of week), with the line of
+    :func:`trend_fit` and the factor of :func:`weekday_profile` (1 when unknown),
+    both taken from one grouping of the rows.  With ``sigmas`` the series
     are first clipped by :func:`winsorize`, so outliers and incident days do not
     bend the planning baseline.  Series with fewer than two values or a single
     date fall back to their mean.
     """
     basis = winsorize(long, sigmas) if sigmas else dated(long).where(F.col("value").isNotNull())
-    fit = trend_fit(basis, origin)
-    stats = basis.groupBy(*SERIES).agg((F.lit(after) if after else F.max("date")).alias("last_date"), F.avg("value").alias("mean_value"))
-    days = F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step")
+    weekdays = range(1, 8)
+    on = {d: F.when(F.col("_weekday") == d, F.col("value")) for d in weekdays}
+    stats = basis.withColumns({"_x": day_index("date", origin), "_weekday": F.dayofweek("date")}).groupBy(*SERIES).agg(
+        *_line_aggregates(), (F.lit(after) if after else F.max("date")).alias("last_date"),
+        *[F.avg(v).alias(f"_on{d}") for d, v in on.items()])
+    factors = F.array(*[F.when(F.col("_my") != 0, F.try_divide(F.col(f"_on{d}"), F.col("_my"))) for d in weekdays])
     future = (
-        stats.join(fit, list(SERIES))
-        .select(*SERIES, "last_date", "mean_value", "slope", "intercept", days)
+        stats.select(*SERIES, "last_date", "_my", *_line(), factors.alias("factors"),
+                     F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step"))
         .withColumn("date", F.date_add("last_date", F.col("step")))
-        .withColumn("day_of_week", F.dayofweek("date"))
-    )
-    prof = weekday_profile(basis).select(*SERIES, "day_of_week", "factor")
-    trend = F.coalesce(F.col("intercept") + F.col("slope") * day_index("date", origin), F.col("mean_value"))
-    return future.join(prof, [*SERIES, "day_of_week"], "left").select(
-        *SERIES, "date", "step",
-        (trend * F.coalesce(F.col("factor"), F.lit(1.0))).alias("forecast"),
-        trend.alias("trend"),
-        F.coalesce(F.col("factor"), F.lit(1.0)).alias("weekday_factor"),
     )
+    trend = F.coalesce(F.col("intercept") + F.col("slope") * day_index("date", origin), F.col("_my"))
+    factor = F.coalesce(F.col("factors")[F.dayofweek("date") - 1], F.lit(1.0))
+    return future.select(*SERIES, "date", "step", (trend * factor).alias("forecast"), trend.alias("trend"),
+                         factor.alias("weekday_factor"))
 
 
 def count_forecast(counts: DataFrame, after: date, horizon: int = 14) -> DataFrame:
@@ -204,12 +219,12 @@ def count_forecast(counts: DataFrame, after: date, horizon: int = 14) -> DataFra
     For series that have a row only on days when something happened.  Other
     days count as zero, from the first day on which the unit counted anything.
     """
-    rows = dated(counts)
-    first = rows.groupBy("unit_id").agg(F.min("date").alias("_first"))
-    mean = F.col("_sum") / (F.datediff(F.lit(after), F.col("_first")) + 1)
+    per_series = dated(counts).groupBy(*SERIES).agg(F.sum("value").alias("_sum"), F.min("date").alias("_first"))
+    first = F.min("_first").over(Window.partitionBy("unit_id"))
+    mean = F.col("_sum") / (F.datediff(F.lit(after), first) + 1)
     return (
-        rows.groupBy(*SERIES).agg(F.sum("value").alias("_sum")).join(first, "unit_id")
-        .select(*SERIES, mean.alias("forecast"), F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step"))
+        per_series.withColumn("forecast", mean)
+        .select(*SERIES, "forecast", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step"))
         .select(*SERIES, F.date_add(F.lit(after), F.col("step")).alias("date"), "step", "forecast",
                 F.col("forecast").alias("trend"), F.lit(1.0).alias("weekday_factor"))
     )

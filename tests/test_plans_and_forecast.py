@@ -126,3 +126,21 @@ def test_feeds_are_not_broadcast_to_each_other(spark, small_root, job, joins):
     plan = job(spark, small_root)._jdf.queryExecution().executedPlan().toString()
     by_day = [line for line in plan.splitlines() if "Join [unit_id" in line and ", date" in line]
     assert len(by_day) == joins and all("SortMergeJoin" in line for line in by_day)
+
+
+def test_forecast_reads_each_feed_once(spark, small_root):
+    plan = analysis.metric_forecast(spark, small_root)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet") == 6 and "Join" not in plan
+
+
+def test_clipping_uses_exact_medians_of_even_and_odd_series(spark):
+    # Made-up series: medians 2.5 and 3, median deviations 1 and 1, one spike in each.
+    values = {1: [1.0, 2.0, 3.0, 900.0], 2: [1.0, 2.0, 3.0, 4.0, -900.0, 3.0, 5.0]}
+    rows = [(u, dt.date(2025, 1, 1 + i), "m", v) for u, vs in values.items() for i, v in enumerate(vs)]
+    long = spark.createDataFrame(rows, "unit_id bigint, date date, metric_name string, value double")
+    got = {(r.unit_id, r.date): r.value for r in series.winsorize(long, 5.0).collect()}
+    for unit, vs in values.items():
+        med = np.median(vs)
+        band = 5 * 1.4826 * np.median(np.abs(np.array(vs) - med))
+        for i, v in enumerate(vs):
+            assert got[unit, dt.date(2025, 1, 1 + i)] == pytest.approx(min(max(v, med - band), med + band), rel=1e-12)
