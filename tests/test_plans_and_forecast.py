@@ -10,7 +10,7 @@ import pytest
 
 from metricmill.operators import series
 from metricmill.operators.reshape import category_metrics
-from metricmill.plans import analysis, checks, drivers, faults, profiles, sketches
+from metricmill.plans import analysis, backtests, checks, drivers, faults, profiles, sketches
 
 JOBS = [
     analysis.detect_metric_drop, analysis.drops_with_ops_context, analysis.incident_episodes,
@@ -144,3 +144,18 @@ def test_clipping_uses_exact_medians_of_even_and_odd_series(spark):
         band = 5 * 1.4826 * np.median(np.abs(np.array(vs) - med))
         for i, v in enumerate(vs):
             assert got[unit, dt.date(2025, 1, 1 + i)] == pytest.approx(min(max(v, med - band), med + band), rel=1e-12)
+
+
+def test_threshold_backtest_computes_baselines_once(spark, small_root):
+    plan = backtests.alert_threshold_backtest(spark, small_root)._jdf.queryExecution().executedPlan().toString()
+    # Six feeds for the metrics, and the event log for the incidents and for their number.
+    assert plan.count("FileScan parquet") == 8
+
+
+def test_incident_is_caught_once_by_the_first_alert(spark):
+    # Made-up rows: two incidents on neighbouring days, alerts on the days after them, one too late.
+    rows = [(1, dt.date(2025, 1, d), "m", v, 100.0) for d, v in ((1, 100.0), (2, 80.0), (3, 40.0), (4, 90.0), (6, 40.0))]
+    rows = spark.createDataFrame(rows, "unit_id bigint, date date, metric_name string, value double, baseline double")
+    incidents = spark.createDataFrame([(1, dt.date(2025, 1, 1)), (1, dt.date(2025, 1, 2))], "unit_id bigint, date date")
+    got = {r.threshold_pct: (r.alerts, r.matched_alerts, r.caught_incidents) for r in backtests.threshold_backtest(rows, incidents, (50, 85, 95)).collect()}
+    assert got == {50: (2, 1, 2), 85: (3, 2, 2), 95: (4, 3, 2)}
