@@ -159,3 +159,9 @@ def test_incident_is_caught_once_by_the_first_alert(spark):
     incidents = spark.createDataFrame([(1, dt.date(2025, 1, 1)), (1, dt.date(2025, 1, 2))], "unit_id bigint, date date")
     got = {r.threshold_pct: (r.alerts, r.matched_alerts, r.caught_incidents) for r in backtests.threshold_backtest(rows, incidents, (50, 85, 95)).collect()}
     assert got == {50: (2, 1, 2), 85: (3, 2, 2), 95: (4, 3, 2)}
+
+
+def test_forecast_backtest_reads_feeds_once_per_kind_of_value(spark, small_root):
+    plan = backtests.forecast_backtest(spark, small_root)._jdf.queryExecution().executedPlan().toString()
+    # Five feeds as reported, five as filled, and the event log for the forecast and for what happened.
+    assert plan.count("FileScan parquet") == 12
