@@ -165,3 +165,8 @@ def test_forecast_backtest_reads_feeds_once_per_kind_of_value(spark, small_root)
     plan = backtests.forecast_backtest(spark, small_root)._jdf.queryExecution().executedPlan().toString()
     # Five feeds as reported, five as filled, and the event log for the forecast and for what happened.
     assert plan.count("FileScan parquet") == 12
+
+
+def test_outliers_do_not_shuffle_the_metrics(spark, small_root):
+    plan = analysis.unit_metric_outliers(spark, small_root)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("BroadcastHashJoin") == 3 and "SortMergeJoin" not in plan
