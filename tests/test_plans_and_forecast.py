@@ -170,3 +170,8 @@ def test_forecast_backtest_reads_feeds_once_per_kind_of_value(spark, small_root)
 def test_outliers_do_not_shuffle_the_metrics(spark, small_root):
     plan = analysis.unit_metric_outliers(spark, small_root)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("BroadcastHashJoin") == 3 and "SortMergeJoin" not in plan
+
+
+def test_drops_are_not_repeated_for_their_context_days(spark, small_root):
+    plan = analysis.drops_with_ops_context(spark, small_root)._jdf.queryExecution().executedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Aggregate(" in line and "ratio_to_baseline" in line]
