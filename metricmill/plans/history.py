@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators.cleaning import survivor_order
-from ..operators.reshape import union_all
+from ..operators.reshape import union_all, union_apart
 from ..specs import ADDITIVE_METRICS, DAILY_FEEDS, FeedSpec
 from .layers import layers_for
 
@@ -44,7 +44,7 @@ def metric_value_history(spark: SparkSession, root: str) -> DataFrame:
     Values are as reported: a value known to be missing is NULL, not filled.
     """
     layers = layers_for(spark, root)
-    return union_all([value_versions(layers.bronze(s), s) for s in DAILY_FEEDS])
+    return union_apart([value_versions(layers.bronze(s), s) for s in DAILY_FEEDS])
 
 
 TODAY = date(2025, 12, 31)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions.calendar import month_start
 from ..functions.parsing import rejected, trimmed
-from ..operators.reshape import union_all
+from ..operators.reshape import union_all, union_apart
 from ..operators.typed import typed_column, typed_fields
 from ..sources.raw import read_landing_log, read_raw
 from ..specs import DAILY_FEEDS, FEEDS, KNOWN_EVENT_TYPES, OPS_EVENTS, FeedSpec
@@ -94,7 +94,7 @@ def conflicting_duplicates(spark: SparkSession, root: str) -> DataFrame:
         )
         frames.append(per_key.where(F.col("versions") >= 2).select(
             F.lit(s.feed).alias("feed"), "unit_id", "date", "versions", "rows", "first_arrival", "last_arrival"))
-    return union_all(frames)
+    return union_apart(frames)
 
 
 def imputation_share(spark: SparkSession, root: str) -> DataFrame:
@@ -109,7 +109,7 @@ def imputation_share(spark: SparkSession, root: str) -> DataFrame:
             F.count(F.lit(1)).alias("rows"), F.count_if("filled_flag").alias("filled"),
         ).select(F.lit(s.feed).alias("feed"), "unit_id", "measure", "rows", "filled",
                  (F.col("filled") / F.col("rows")).alias("filled_share")))
-    return union_all(frames)
+    return union_apart(frames)
 
 
 def missing_unit_days(spark: SparkSession, root: str) -> DataFrame:
@@ -143,7 +143,7 @@ def feed_freshness(spark: SparkSession, root: str) -> DataFrame:
                  "max_lag_days")
         for s in FEEDS
     ]
-    return union_all(frames)
+    return union_apart(frames)
 
 
 def unexpected_event_types(spark: SparkSession, root: str) -> DataFrame:

@@ -6,6 +6,7 @@ from bisect import bisect_left, bisect_right
 
 import pytest
 
+from metricmill.operators.reshape import union_apart
 from metricmill.plans import checks, checks_sql, faults, profiles, sketches
 
 from .conftest import assert_same_rows, duck, rows_of_duck
@@ -91,3 +92,15 @@ def test_distinct_events_within_five_percent(spark, root, con):
     assert len(got) == len(exact)
     for r in got:
         assert abs(r.distinct_events - exact[r.date]) <= 0.05 * exact[r.date]
+
+
+def test_inputs_of_a_union_keep_their_own_tasks(spark):
+    frames = [spark.range(100).repartition(4, "id").selectExpr("id", "id + 1 AS next") for _ in range(3)]
+    both = union_apart(frames)
+    assert both.rdd.getNumPartitions() == 12 and both.count() == 300
+
+
+@pytest.mark.parametrize("job", [profiles.conflicting_duplicates], ids=lambda j: j.__name__)
+def test_feeds_are_profiled_in_separate_tasks(spark, small_root, job):
+    plan = job(spark, small_root)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Coalesce ") == 5
