@@ -100,7 +100,7 @@ def test_inputs_of_a_union_keep_their_own_tasks(spark):
     assert both.rdd.getNumPartitions() == 12 and both.count() == 300
 
 
-@pytest.mark.parametrize("job", [profiles.conflicting_duplicates], ids=lambda j: j.__name__)
+@pytest.mark.parametrize("job", [profiles.conflicting_duplicates, profiles.missing_unit_days], ids=lambda j: j.__name__)
 def test_feeds_are_profiled_in_separate_tasks(spark, small_root, job):
     plan = job(spark, small_root)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Coalesce ") == 5
