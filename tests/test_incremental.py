@@ -8,10 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from metricmill.operators.cleaning import clean
+from metricmill.operators.reshape import to_metrics
 from metricmill.operators.typed import type_feed
 from metricmill.plans import checks, incremental
 from metricmill.plans.medallion_sql import BRONZE_SQL, FACT_METRIC_DAILY_SQL, LAND_RAW_BATCH_SQL, RESTATEMENT_DIFF_SQL, SILVER_SQL
-from metricmill.plans.layers import StoredLayers
+from metricmill.plans.layers import Layers, StoredLayers
 from metricmill.sources import landing, versioned
 from metricmill.sources.raw import read_raw
 from metricmill.sources.tables import rename, write_table
@@ -170,6 +171,14 @@ def test_restatement_diff_matches_sql(spark, small_root, con):
     assert_same_rows(incremental.restatement_diff(spark, small_root), con, RESTATEMENT_DIFF_SQL)
 
 
+def _shuffles(df) -> int:
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+def test_rows_are_dealt_once_for_repeats_and_means(spark, small_root):
+    assert _shuffles(clean(type_feed(read_raw(spark, small_root, SALES), SALES), SALES)) == 1
+
+
 def test_metric_diff_classifies_changes(spark):
     # Made-up long-table rows for the test.
     old = spark.createDataFrame(
