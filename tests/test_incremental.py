@@ -179,6 +179,18 @@ def test_rows_are_dealt_once_for_repeats_and_means(spark, small_root):
     assert _shuffles(clean(type_feed(read_raw(spark, small_root, SALES), SALES), SALES)) == 1
 
 
+def test_counts_are_cleaned_and_written_by_the_same_tasks(spark, few_units, tmp_path, monkeypatch):
+    shuffles = {}
+
+    def watch(df, path, partition_by=(), clustered=False, **kwargs):
+        shuffles[path.split("/")[-2]] = _shuffles(df) + (bool(partition_by) and not clustered)
+        write_table(df, path, partition_by, clustered=clustered, **kwargs)
+
+    monkeypatch.setattr(incremental, "write_table", watch)
+    incremental.refresh_all(spark, few_units, str(tmp_path / "out"))
+    assert shuffles["silver_web_traffic"] == shuffles["silver_customers"] == 1
+
+
 def test_metric_diff_classifies_changes(spark):
     # Made-up long-table rows for the test.
     old = spark.createDataFrame(
