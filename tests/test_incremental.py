@@ -191,6 +191,14 @@ def test_counts_are_cleaned_and_written_by_the_same_tasks(spark, few_units, tmp_
     assert shuffles["silver_web_traffic"] == shuffles["silver_customers"] == 1
 
 
+def test_fact_diff_compares_whole_rows(spark, small_root):
+    cut, full = Layers(spark, small_root, batch_upto="2025-06-30").fact(SALES), Layers(spark, small_root).fact(SALES)
+    found = incremental.fact_diff(cut, full, SALES.metrics)
+    assert _shuffles(found) == 2  # one for each side
+    want = incremental.metric_diff(to_metrics(cut, SALES.metrics), to_metrics(full, SALES.metrics))
+    assert_close(rows_of_spark(found), rows_of_spark(want))
+
+
 def test_metric_diff_classifies_changes(spark):
     # Made-up long-table rows for the test.
     old = spark.createDataFrame(
